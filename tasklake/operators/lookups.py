@@ -125,10 +125,13 @@ def reminders_for_tasks(api_requests: DataFrame, users: DataFrame, reminders: Da
                              (F.col("t_id").isNull(), "not_found")])
     j = j.withColumn("outcome", outcome)
     r = reminders.select(F.col("id").alias("reminder_id"), F.col("task_id").alias("_rtask"),
-                         F.col("user_id").alias("_ruser"), "type", "status", "remind_at")
-    out = j.join(r, (F.col("outcome") == "ok") & (F.col("t_id") == F.col("_rtask"))
-                 & (F.col("t_user_id") == F.col("_ruser")), "left")
-    return out.select("seq", "outcome", "reminder_id", "type", "status", "remind_at")
+                         F.col("user_id").alias("_ruser"), F.col("type").alias("_rtype"),
+                         F.col("status").alias("_rstatus"), F.col("remind_at").alias("_rat"))
+    out = j.select("seq", "outcome", "t_id", "t_user_id").join(
+        r, (F.col("outcome") == "ok") & (F.col("t_id") == F.col("_rtask"))
+        & (F.col("t_user_id") == F.col("_ruser")), "left")
+    return out.select("seq", "outcome", "reminder_id", F.col("_rtype").alias("type"),
+                      F.col("_rstatus").alias("status"), F.col("_rat").alias("remind_at"))
 
 
 def select_by_id_set(api_requests: DataFrame, tasks: DataFrame) -> DataFrame:

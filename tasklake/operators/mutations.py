@@ -554,15 +554,15 @@ def replace_task_tags(api_requests: DataFrame, users: DataFrame, tasks: DataFram
     kw = Window.partitionBy("task_id", "user_id").orderBy("seq")
     ranked = ok.select("seq", "task_id", "user_id", "received_at", "_wanted",
                        F.row_number().over(kw).alias("_k"),
-                       F.count("*").over(Window.partitionBy("task_id", "user_id")).alias("_K"))
-    member = ranked.select("task_id", "user_id", "_k", "_K", "received_at",
+                       F.count("*").over(Window.partitionBy("task_id", "user_id")).alias("_total"))
+    member = ranked.select("task_id", "user_id", "_k", "_total", "received_at",
                            F.explode("_wanted").alias("tag_id"))
     iw = Window.partitionBy("task_id", "user_id", "tag_id").orderBy("_k")
     member = member.withColumn("_island", F.col("_k") - F.row_number().over(iw))
     iw2 = Window.partitionBy("task_id", "user_id", "tag_id", "_island")
     member = member.withColumn("_start_k", F.min("_k").over(iw2)).withColumn(
         "_start_at", F.min_by("received_at", "_k").over(iw2))
-    final = member.where(F.col("_k") == F.col("_K"))
+    final = member.where(F.col("_k") == F.col("_total"))
     before = task_tags.select(F.col("task_id").alias("_bt"), F.col("tag_id").alias("_bg"),
                               F.col("user_id").alias("_bu"), F.col("created_at").alias("_bc")) \
         .groupBy("_bt", "_bg", "_bu").agg(F.min("_bc").alias("_bc"))

@@ -293,14 +293,10 @@ def delivery_lag_quantiles(spark, folder):
     return rem.delivery_lag_quantiles(_t(spark, folder, "reminders"))
 
 
-def log_sender(record: dict):
-    """The default sender: it only logs, so it never fails."""
-    return None
-
-
-def send_with(spark, folder, sender=log_sender, now=NOW):
+def send_with(spark, folder, sender=None, now=NOW):
+    """Every claimable reminder passed to ``sender`` (the default log sender if None)."""
     r, t = _t(spark, folder, "reminders", "tasks")
-    return delivery.send_with(r, t, sender, now)
+    return delivery.send_with(r, t, sender or delivery.default_sender(), now)
 
 
 def delivery_log(spark, folder, now=NOW):
