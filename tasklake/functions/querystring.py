@@ -97,58 +97,87 @@ def bound_instant(raw, upper: bool) -> Column:
     return instant
 
 
+ALL_KEYS = (["limit", "last_id", "lastId"] + SEARCH_KEYS + ["status", "priority"]
+            + [k for keys in BOUND_ALIASES.values() for k in keys])
+
+
+def value_col(key: str) -> str:
+    return f"_v_{key}"
+
+
+def with_first_values(df, query_col: str = "query", keys=ALL_KEYS):
+    """Add one column per query key holding its first value (NULL when absent).
+
+    Every key is looked up once, in its own column, so later expressions only
+    reference columns; array lookups inside lambdas are not shared by
+    common-subexpression elimination, and repeating them per use is costly.
+    """
+    df = df.withColumn("_pairs", query_pairs(F.col(query_col)))
+    return df.withColumns({value_col(k): first_value(F.col("_pairs"), k) for k in keys})
+
+
+def first_nonblank_col(keys) -> Column:
+    """The first of the keys whose value is non-blank after trimming; trimmed."""
+    return F.coalesce(*[F.nullif(unicode_trim(F.col(value_col(k))), F.lit("")) for k in keys])
+
+
+def cursor_raw_col() -> Column:
+    """last_id, or lastId when last_id is absent or empty; untrimmed."""
+    last_id = F.col(value_col("last_id"))
+    return F.when(F.coalesce(last_id, F.lit("")) != "", last_id).otherwise(
+        F.nullif(F.col(value_col("lastId")), F.lit("")))
+
+
 def with_parsed_filters(df, query_col: str = "query"):
     """Add the typed filter columns and ``error`` to a saved-queries frame.
 
     ``error`` is the first failing check in the order limit, last_id, status,
     priority, the six bounds, then the three ranges; when it is set, every
-    parsed column is NULL.
+    parsed column is NULL.  Each step is its own projection over the columns
+    of the step before, so no lookup is evaluated twice.
     """
-    pairs = query_pairs(F.col(query_col))
-    df = df.withColumn("_pairs", pairs)
-    p = F.col("_pairs")
-    limit_raw = first_value(p, "limit")
-    limit, limit_ok = parse_limit(limit_raw)
-    last_id = first_value(p, "last_id")
-    cursor_raw = F.when(F.coalesce(last_id, F.lit("")) != "", last_id).otherwise(
-        F.nullif(first_value(p, "lastId"), F.lit("")))
-    cursor = canonical_uuid(cursor_raw)
-    status = normalize_status(first_nonblank(p, ["status"]))
-    priority = normalize_priority(first_nonblank(p, ["priority"]))
+    df = with_first_values(df, query_col)
+    df = df.withColumns({
+        "_limit_raw": F.col(value_col("limit")),
+        "_cursor_raw": cursor_raw_col(),
+        "_search": F.coalesce(first_nonblank_col(SEARCH_KEYS), F.lit("")),
+        "_status": normalize_status(first_nonblank_col(["status"])),
+        "_priority": normalize_priority(first_nonblank_col(["priority"])),
+        **{f"_raw_{b}": first_nonblank_col(keys) for b, keys in BOUND_ALIASES.items()},
+    })
+    limit, limit_ok = parse_limit(F.col("_limit_raw"))
     cols = {
-        "limit": limit,
+        "_limit": limit,
         "_limit_ok": limit_ok,
-        "cursor": cursor,
-        "_cursor_ok": cursor_raw.isNull() | cursor.isNotNull(),
-        "search": F.coalesce(first_nonblank(p, SEARCH_KEYS), F.lit("")),
-        "status": status,
-        "_status_ok": status.isNull() | status.isin("todo", "in_progress", "done"),
-        "priority": priority,
-        "_priority_ok": priority.isNull() | priority.isin("low", "medium", "high"),
+        "_cursor": canonical_uuid(F.col("_cursor_raw")),
+        "_status_ok": F.col("_status").isNull() | F.col("_status").isin("todo", "in_progress", "done"),
+        "_priority_ok": F.col("_priority").isNull() | F.col("_priority").isin("low", "medium", "high"),
     }
-    for bound, keys in BOUND_ALIASES.items():
-        raw = first_nonblank(p, keys)
-        value = bound_instant(raw, upper=bound.endswith("_to"))
-        cols[f"_{bound}"] = value
-        cols[f"_{bound}_ok"] = raw.isNull() | value.isNotNull()
+    for bound in BOUND_ALIASES:
+        cols[f"_{bound}"] = bound_instant(F.col(f"_raw_{bound}"), upper=bound.endswith("_to"))
     df = df.withColumns(cols)
-    range_ok = {c: (F.col(f"_{c}_from").isNull() | F.col(f"_{c}_to").isNull()
-                    | (F.col(f"_{c}_from") <= F.col(f"_{c}_to"))) for c in RANGE_COLUMNS}
-    checks = [("limit", F.col("_limit_ok")), ("last_id", F.col("_cursor_ok")),
-              ("status", F.col("_status_ok")), ("priority", F.col("_priority_ok"))]
-    checks += [(b, F.col(f"_{b}_ok")) for b in BOUND_ALIASES]
-    checks += [(f"{c}_range", range_ok[c]) for c in RANGE_COLUMNS]
+    oks = {"_cursor_ok": F.col("_cursor_raw").isNull() | F.col("_cursor").isNotNull()}
+    for bound in BOUND_ALIASES:
+        oks[f"_{bound}_ok"] = F.col(f"_raw_{bound}").isNull() | F.col(f"_{bound}").isNotNull()
+    for c in RANGE_COLUMNS:
+        oks[f"_{c}_range_ok"] = (F.col(f"_{c}_from").isNull() | F.col(f"_{c}_to").isNull()
+                                 | (F.col(f"_{c}_from") <= F.col(f"_{c}_to")))
+    df = df.withColumns(oks)
+    checks = [("limit", "_limit_ok"), ("last_id", "_cursor_ok"), ("status", "_status_ok"),
+              ("priority", "_priority_ok")]
+    checks += [(b, f"_{b}_ok") for b in BOUND_ALIASES]
+    checks += [(f"{c}_range", f"_{c}_range_ok") for c in RANGE_COLUMNS]
     error = F.lit(None).cast("string")
     for name, ok in reversed(checks):
-        error = F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)).otherwise(error)
+        error = F.when(~F.coalesce(F.col(ok), F.lit(False)), F.lit(name)).otherwise(error)
     df = df.withColumn("error", error)
     good = F.col("error").isNull()
     out = {
-        "limit": F.when(good, F.col("limit")),
-        "cursor": F.when(good, F.col("cursor")),
-        "search": F.when(good, F.col("search")),
-        "status": F.when(good, F.col("status")),
-        "priority": F.when(good, F.col("priority")),
+        "limit": F.when(good, F.col("_limit")),
+        "cursor": F.when(good, F.col("_cursor")),
+        "search": F.when(good, F.col("_search")),
+        "status": F.when(good, F.col("_status")),
+        "priority": F.when(good, F.col("_priority")),
     }
     for c in RANGE_COLUMNS:
         out[f"{c}_from"] = F.when(good, F.col(f"_{c}_from"))

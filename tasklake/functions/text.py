@@ -76,10 +76,26 @@ def search_pattern(term) -> Column:
     return simple_lower(F.regexp_replace(pattern, _LIKE_ESCAPES, "$1$2"))
 
 
+def search_text(title, description) -> Column:
+    """The text a search term is matched against: title, a space, description, lower-cased."""
+    return simple_lower(F.concat(col_(title), F.lit(" "), col_(description)))
+
+
+def term_matches(text, term) -> Column:
+    """A lower-cased search text matched by a term.
+
+    A term without ``%``, ``_`` or a backslash is a plain substring test, which
+    needs no pattern; others go through LIKE.
+    """
+    term = col_(term)
+    plain = ~term.rlike(r"[%_\\]")
+    return F.when(plain, F.contains(col_(text), simple_lower(term))).otherwise(
+        F.like(col_(text), search_pattern(term)))
+
+
 def matches_search(title, description, term) -> Column:
     """Title, a space and description matched case-insensitively by the term."""
-    text = simple_lower(F.concat(col_(title), F.lit(" "), col_(description)))
-    return F.like(text, search_pattern(term))
+    return term_matches(search_text(title, description), term)
 
 
 def rfc3339(ts) -> Column:

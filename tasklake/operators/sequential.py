@@ -25,6 +25,8 @@ lost executor recomputes one round at most.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -32,12 +34,22 @@ from pyspark.sql import functions as F
 
 from tasklake.session import checkpoint_root
 
+LOG = logging.getLogger(__name__)
+
 KeyFn = Callable[[Callable[[str], Column]], Column]
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once into the checkpoint folder and drop its lineage.
+
+    The frame is persisted first so that writing the checkpoint does not
+    compute it a second time.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
 
 
 def _explode_keys(df: DataFrame, key_exprs: list[Column], cols: list[str]) -> DataFrame:
@@ -71,10 +83,17 @@ def resolve_in_order(requests: DataFrame, entities: DataFrame, index: DataFrame,
     last ok request, NULL when unchanged).
     """
     spark = requests.sparkSession
+    if requests.isEmpty():
+        empty = spark.createDataFrame([], "seq bigint, eid string, outcome string")
+        for v in values:
+            empty = empty.withColumn(v, F.lit(None).cast(entities.schema[v].dataType))
+        state = entities.select("eid", *values).withColumn("changed_at",
+                                                           F.lit(None).cast("timestamp"))
+        return empty, state
     state = _cut(entities.select("eid", *values).withColumn("changed_at",
                                                            F.lit(None).cast("timestamp")))
     target_ids = state.select(F.col("eid").alias("_teid"))
-    base_index = index.join(target_ids, F.col("eid") == F.col("_teid"), "left_anti")
+    base_index = _cut(index.join(target_ids, F.col("eid") == F.col("_teid"), "left_anti"))
     pending = _cut(requests)
     decided_parts = []
     rounds = 0
@@ -82,6 +101,7 @@ def resolve_in_order(requests: DataFrame, entities: DataFrame, index: DataFrame,
         if pending.isEmpty():
             break
         rounds += 1
+        LOG.info("round %d starts at %.3f", rounds, time.time())
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError("request chains longer than max_rounds")
         cur = pending.join(state.select("eid", *[F.col(v).alias(f"c_{v}") for v in values]),
@@ -108,7 +128,6 @@ def resolve_in_order(requests: DataFrame, entities: DataFrame, index: DataFrame,
                      .agg(F.bool_and(F.col("seq") == F.col("_first")).alias("_ready"))
                      .where("_ready").select("seq"))
         ready = cur.join(ready_seq, "seq", "left_semi")
-        ready = _cut(ready)
         # Who holds each key now: untouched entities from the initial index,
         # target entities from their live values.
         live_keys = _explode_keys(
@@ -124,8 +143,10 @@ def resolve_in_order(requests: DataFrame, entities: DataFrame, index: DataFrame,
         if reject is not None:
             outcome = outcome.when(F.coalesce(reject(r), F.lit(False)), F.lit("invalid"))
         flagged = flagged.withColumn("outcome", outcome.otherwise(F.lit("ok")))
-        decisions = _cut(flagged.select("seq", "eid", "outcome", "received_at",
-                                        *[F.col(f"r_{v}").alias(v) for v in values]))
+        # Kept in memory for the two cuts below and the final result; its
+        # lineage starts at this round's checkpointed state and requests.
+        decisions = flagged.select("seq", "eid", "outcome", "received_at",
+                                   *[F.col(f"r_{v}").alias(v) for v in values]).persist()
         decided_parts.append(decisions)
         applied = decisions.where(F.col("outcome") == "ok").select(
             F.col("eid").alias("_aeid"), F.col("received_at").alias("_at"),
@@ -135,7 +156,7 @@ def resolve_in_order(requests: DataFrame, entities: DataFrame, index: DataFrame,
                      for v in values],
             F.coalesce(F.col("_at"), F.col("changed_at")).alias("changed_at"))
         state = _cut(state)
-        pending = _cut(pending.join(ready_seq, "seq", "left_anti"))
+        pending = _cut(pending.join(decisions.select("seq"), "seq", "left_anti"))
     if decided_parts:
         decided = decided_parts[0]
         for d in decided_parts[1:]:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasklake.functions.text import matches_search, unicode_trim
+from tasklake.functions.text import matches_search, term_matches, unicode_trim
 from tasklake.schemas import TASK_OUTPUT_COLUMNS
 
 
@@ -37,11 +37,18 @@ def _ts(value) -> Column | None:
     return F.lit(value).cast("timestamp")
 
 
-def search_predicate(term, title="title", description="description") -> Column:
-    """The list call's search: an empty (or blank) term matches everything."""
+def search_predicate(term, title="title", description="description",
+                     text: Column | None = None) -> Column:
+    """The list call's search: an empty (or blank) term matches everything.
+
+    ``text`` may carry the already lower-cased search text of the row, so that
+    a join evaluating many terms per row lower-cases each row only once.
+    """
     trimmed = F.coalesce(unicode_trim(term if isinstance(term, Column) else F.lit(term)),
                          F.lit(""))
-    return (trimmed == "") | matches_search(title, description, trimmed)
+    hit = term_matches(text, trimmed) if text is not None else \
+        matches_search(title, description, trimmed)
+    return (trimmed == "") | hit
 
 
 def range_predicate(column: str, start=None, before=None) -> Column:
@@ -49,7 +56,8 @@ def range_predicate(column: str, start=None, before=None) -> Column:
 
     A given bound excludes NULLs of the column, an absent bound filters
     nothing.  Bounds may be literals or columns; a NULL column bound is
-    absent.
+    absent.  Predicates are plain comparisons (NULL is not true in a filter),
+    so literal bounds reach the Parquet scan as pushed filters.
     """
     c = F.col(column)
     pred = F.lit(True)
@@ -57,7 +65,7 @@ def range_predicate(column: str, start=None, before=None) -> Column:
         b = _ts(bound)
         if b is None:
             continue
-        test = F.coalesce((c >= b) if lower else (c < b), F.lit(False))
+        test = (c >= b) if lower else (c < b)
         pred = pred & ((b.isNull() | test) if isinstance(bound, Column) else test)
     return pred
 
@@ -67,18 +75,19 @@ def equals_predicate(column: str, value) -> Column:
     if value is None:
         return F.lit(True)
     v = value if isinstance(value, Column) else F.lit(value)
-    test = F.coalesce(F.col(column) == v, F.lit(False))
+    test = F.col(column) == v
     return (v.isNull() | test) if isinstance(value, Column) else test
 
 
 def filter_predicate(search=None, status=None, priority=None,
                      created_from=None, created_before=None,
                      due_from=None, due_before=None,
-                     completed_from=None, completed_before=None) -> Column:
+                     completed_from=None, completed_before=None,
+                     text: Column | None = None) -> Column:
     """All list-call filters combined with AND; each parameter optional."""
     pred = F.lit(True)
     if search is not None:
-        pred = pred & search_predicate(search)
+        pred = pred & search_predicate(search, text=text)
     pred = pred & equals_predicate("status", status) & equals_predicate("priority", priority)
     pred = pred & range_predicate("created_at", created_from, created_before)
     pred = pred & range_predicate("due_at", due_from, due_before)
