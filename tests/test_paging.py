@@ -147,3 +147,43 @@ def test_page_plan_cuts_groups_before_the_shuffle(spark, small):
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "IsNull(deleted_at)" in pushed and "EqualTo(priority,high)" in pushed
+
+
+def test_match_saved_filters_ranks_every_match(spark, folder):
+    dfs = read_tables(spark, folder, ["list_queries", "tasks"])
+    filters = {r.filter_id: r.asDict() for r in paging.normalize_saved_filters(dfs["list_queries"]).collect()}
+    rows = [r.asDict() for r in dfs["tasks"].collect()]
+    live = list({t["id"]: t for t in rows if t["deleted_at"] is None}.values())
+    by_id = {t["id"]: t for t in live}
+    want = set()
+    for fid, f in filters.items():
+        if f["error"] is not None:
+            continue
+        cand = candidates(f, live)
+        if f["cursor"] is not None:
+            cur = by_id.get(f["cursor"])
+            if cur is None or cur["user_id"] != f["user_id"]:
+                continue
+            cand = [t for t in cand if cur["created_at"] is not None and t["created_at"] is not None
+                    and (t["created_at"] < cur["created_at"]
+                         or (t["created_at"] == cur["created_at"] and t["id"] < cur["id"]))]
+        want |= {(fid, t["id"], i + 1) for i, t in enumerate(cand)}
+    got = {(r.filter_id, r.task_id, r.pos) for r in
+           paging.match_saved_filters(dfs["list_queries"], dfs["tasks"]).collect()}
+    assert got == want
+
+
+def test_numbering_splits_a_hot_group(spark):
+    from pyspark.sql import functions as F
+    from tasklake.operators.ranking import number_within_groups
+    df = spark.range(0, 5000).select((F.when(F.col("id") < 4000, F.lit("hot"))
+                                      .otherwise((F.col("id") % 7).cast("string"))).alias("g"),
+                                     F.col("id"))
+    out = number_within_groups(df, ["g"], [F.col("id").desc()], partitions=8).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append((r.n, r.id))
+    for g, pairs in by_group.items():
+        ordered = [i for _, i in sorted(pairs)]
+        assert ordered == sorted(ordered, reverse=True)
+        assert sorted(n for n, _ in pairs) == list(range(1, len(pairs) + 1))
