@@ -140,7 +140,7 @@ def with_parsed_filters(df, query_col: str = "query"):
     df = df.withColumns({
         "_limit_raw": F.col(value_col("limit")),
         "_cursor_raw": cursor_raw_col(),
-        "_search": F.coalesce(first_nonblank_col(SEARCH_KEYS), F.lit("")),
+        "_search": first_nonblank_col(SEARCH_KEYS),
         "_status": normalize_status(first_nonblank_col(["status"])),
         "_priority": normalize_priority(first_nonblank_col(["priority"])),
         **{f"_raw_{b}": first_nonblank_col(keys) for b, keys in BOUND_ALIASES.items()},

@@ -32,7 +32,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasklake.session import checkpoint_root
+from tasklake.session import cut_lineage
 
 LOG = logging.getLogger(__name__)
 
@@ -40,16 +40,7 @@ KeyFn = Callable[[Callable[[str], Column]], Column]
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once into the checkpoint folder and drop its lineage.
-
-    The frame is persisted first so that writing the checkpoint does not
-    compute it a second time.
-    """
-    checkpoint_root(df.sparkSession)
-    df = df.persist()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    return cut_lineage(df)
 
 
 def _explode_keys(df: DataFrame, key_exprs: list[Column], cols: list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklake.operators import lookups, mutations, tags as tag_ops
-from tasklake.session import checkpoint_root
+from tasklake.session import cut_lineage
 
 WRITE_ORDER = [
     "insert_user", "update_user", "insert_task", "insert_tag", "insert_reminder",
@@ -73,15 +73,14 @@ def _step(kind: str, api: DataFrame, s: dict):
 
 def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame]:
     """Apply every write call to the store: (new tables, seq/kind/outcome rows)."""
-    checkpoint_root(api_requests.sparkSession)
-    api = api_requests.where(F.col("kind").isin(*WRITE_ORDER)).distinct().checkpoint()
+    api = cut_lineage(api_requests.where(F.col("kind").isin(*WRITE_ORDER)).distinct())
     state = dict(store)
     outcomes = []
     for kind in WRITE_ORDER:
         changed, out = _step(kind, api, state)
         for name, df in changed.items():
-            state[name] = df.checkpoint()
-        outcomes.append(out.select("seq", F.lit(kind).alias("kind"), "outcome").checkpoint())
+            state[name] = cut_lineage(df)
+        outcomes.append(cut_lineage(out.select("seq", F.lit(kind).alias("kind"), "outcome")))
     result = outcomes[0]
     for o in outcomes[1:]:
         result = result.unionByName(o)

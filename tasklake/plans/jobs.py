@@ -390,7 +390,7 @@ def migrate_legacy_data(spark, folder, now=NOW, strict: bool = False):
                                     "tags", "task_tags", "reminders")
     upgraded = legacy.backfill_due_at(legacy.upgrade_legacy_tables(items), now)
     users = legacy.upgrade_legacy_users(lusers)
-    links = legacy.backfill_link_owner(tt, t.unionByName(upgraded), g)
+    links = legacy.backfill_link_owner(tt, t, g)
     report = legacy.migration_checks(upgraded, links, r, g)
     result = _persist(spark, "migrate_legacy_data",
                       {"tasks": upgraded, "users": users, "task_tags": links.drop("_was_null")},

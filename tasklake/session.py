@@ -83,3 +83,18 @@ def new_location(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh, never-before-used folder for one run of ``job``."""
     root = (base or output_root(spark)).rstrip("/")
     return f"{root}/{job}/run-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` once into the checkpoint folder and drop its lineage.
+
+    The frame is persisted first, so writing the checkpoint does not compute
+    it a second time; the persisted copy is released once the checkpoint is
+    written.  The result survives the loss of executors (it is read back from
+    the shared checkpoint folder).
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

@@ -129,4 +129,4 @@ def test_aliases_repeats_and_offsets(spark):
 
 def test_empty_query_uses_defaults(spark):
     got = parse(spark, "")
-    assert got["error"] is None and got["limit"] == 20 and got["search"] == ""
+    assert got["error"] is None and got["limit"] == 20 and got["search"] is None
