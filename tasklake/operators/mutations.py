@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklake.functions.text import canonical_uuid, derived_uuid, is_blank, unicode_trim
+from tasklake.operators.ranking import running_last
 from tasklake.operators.requests import calls, first_failure, uuid_of, with_known_caller
 from tasklake.operators.sequential import first_wins, key_index, resolve_in_order
 from tasklake.operators.tasks import live
@@ -223,19 +224,18 @@ def patch_tasks(api_requests: DataFrame, users: DataFrame, tasks: DataFrame):
         (~F.col("known"), "unknown_user"), (F.col("_tid").isNull(), "invalid"),
         (bad_values, "invalid"), (F.col("_lt").isNull(), "not_found")]))
     ok = reqs.where(F.col("outcome") == "ok")
-    w = (Window.partitionBy("_tid").orderBy("seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     old = live(tasks).select(F.col("id").alias("_oid"), F.col("title").alias("_o_title"),
                              F.col("description").alias("_o_description"),
                              F.col("priority").alias("_o_priority"),
                              F.col("due_at").alias("_o_due_at")).distinct()
-    folded = ok.select(
-        "seq", "_tid", "received_at",
-        F.last(F.when(~is_blank("title"), F.col("title")), ignorenulls=True).over(w).alias("_title"),
-        F.last(F.when(~is_blank("description"), F.col("description")), ignorenulls=True)
-        .over(w).alias("_description"),
-        F.last("priority", ignorenulls=True).over(w).alias("_priority"),
-        F.last("due_at", ignorenulls=True).over(w).alias("_due_at"))
+    # The last supplied value of each field up to each request; a task patched
+    # very often is split across tasks by the range-partitioned fold.
+    folded = running_last(ok.select("seq", "_tid", "received_at", "title", "description",
+                                    "priority", "due_at"), ["_tid"], "seq", {
+        "_title": F.when(~is_blank("title"), F.col("title")),
+        "_description": F.when(~is_blank("description"), F.col("description")),
+        "_priority": F.col("priority"),
+        "_due_at": F.col("due_at")})
     folded = folded.join(old, F.col("_tid") == F.col("_oid"), "left").select(
         "seq", "_tid", "received_at",
         *[F.coalesce(F.col(f"_{c}"), F.col(f"_o_{c}")).alias(c)
@@ -243,11 +243,13 @@ def patch_tasks(api_requests: DataFrame, users: DataFrame, tasks: DataFrame):
     out = reqs.select("seq", "outcome").join(folded, "seq", "left").select(
         "seq", "outcome", F.col("_tid").alias("id"), "title", "description", "priority", "due_at",
         F.col("received_at").alias("updated_at"))
-    last = Window.partitionBy("_tid").orderBy(F.col("seq").desc())
-    final = (folded.withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1)
-             .select(F.col("_tid").alias("_u"), *[F.col(c).alias(f"_n_{c}") for c in
-                                                  ("title", "description", "priority", "due_at")],
-                     F.col("received_at").alias("_n_updated_at")))
+    # The state after each task's last ok request: a grouped max_by (partial
+    # aggregation before the shuffle), not a window over the task.
+    fields = ("title", "description", "priority", "due_at", "received_at")
+    final = folded.groupBy("_tid").agg(
+        F.max_by(F.struct(*fields), F.col("seq")).alias("_last")).select(
+        F.col("_tid").alias("_u"), *[F.col(f"_last.{c}").alias(f"_n_{c}") for c in fields[:-1]],
+        F.col("_last.received_at").alias("_n_updated_at"))
     new_tasks = _apply(tasks, final, "id", "_u",
                        {c: F.col(f"_n_{c}") for c in ("title", "description", "priority",
                                                        "due_at", "updated_at")})

@@ -130,39 +130,40 @@ def normalize_id_lists(api_requests: DataFrame) -> DataFrame:
 
 def normalize_enums(list_queries: DataFrame) -> DataFrame:
     """Status and priority of saved queries, normalised and checked."""
-    q = list_queries.select("filter_id", qs.query_pairs(F.col("query")).alias("_p"))
-    has_key = F.exists("_p", lambda p: p["k"].isin("status", "priority"))
-    status = qs.normalize_status(qs.first_nonblank(F.col("_p"), ["status"]))
-    priority = qs.normalize_priority(qs.first_nonblank(F.col("_p"), ["priority"]))
-    return q.where(has_key).select(
-        "filter_id", status.alias("status"), priority.alias("priority"),
-        (status.isNull() | status.isin("todo", "in_progress", "done")).alias("status_ok"),
-        (priority.isNull() | priority.isin("low", "medium", "high")).alias("priority_ok"))
+    q = qs.with_first_values(list_queries.select("filter_id", "query"),
+                             keys=["status", "priority"])
+    has_key = F.col(qs.value_col("status")).isNotNull() | F.col(qs.value_col("priority")).isNotNull()
+    q = q.where(has_key).withColumns({
+        "status": qs.normalize_status(qs.first_nonblank_col(["status"])),
+        "priority": qs.normalize_priority(qs.first_nonblank_col(["priority"]))})
+    return q.select(
+        "filter_id", "status", "priority",
+        (F.col("status").isNull() | F.col("status").isin("todo", "in_progress", "done"))
+        .alias("status_ok"),
+        (F.col("priority").isNull() | F.col("priority").isin("low", "medium", "high"))
+        .alias("priority_ok"))
 
 
 def normalize_time_bounds(list_queries: DataFrame) -> DataFrame:
     """Every given time bound of saved queries as an instant, with format and range checks."""
-    q = list_queries.select("filter_id", qs.query_pairs(F.col("query")).alias("_p"))
-    entries = []
-    for bound, keys in qs.BOUND_ALIASES.items():
-        raw = qs.first_nonblank(F.col("_p"), keys)
-        instant = qs.bound_instant(raw, upper=bound.endswith("_to"))
-        entries.append(F.struct(F.lit(bound).alias("bound"), raw.alias("raw"),
-                                instant.alias("instant")))
-    q = q.withColumn("_b", F.array(*entries))
-    by_name = {b: F.col("_b")[i]["instant"] for i, b in enumerate(qs.BOUND_ALIASES)}
-    range_checks = [(by_name[f"{c}_from"].isNull() | by_name[f"{c}_to"].isNull()
-                     | (by_name[f"{c}_from"] <= by_name[f"{c}_to"])).alias(f"_range_{c}")
-                    for c in qs.RANGE_COLUMNS]
-    rows = q.select("filter_id", F.explode("_b").alias("e"), *range_checks)
-    rows = rows.where(F.col("e.raw").isNotNull())
-    range_ok = F.lit(True)
-    for c in qs.RANGE_COLUMNS:
-        range_ok = F.when(F.col("e.bound").startswith(c + "_"), F.col(f"_range_{c}")).otherwise(
-            range_ok)
+    keys = [k for aliases in qs.BOUND_ALIASES.values() for k in aliases]
+    q = qs.with_first_values(list_queries.select("filter_id", "query"), keys=keys)
+    q = q.withColumns({f"_raw_{b}": qs.first_nonblank_col(aliases)
+                       for b, aliases in qs.BOUND_ALIASES.items()})
+    q = q.withColumns({f"_at_{b}": qs.bound_instant(F.col(f"_raw_{b}"), upper=b.endswith("_to"))
+                       for b in qs.BOUND_ALIASES})
+    q = q.withColumns({f"_range_{c}": F.col(f"_at_{c}_from").isNull() | F.col(f"_at_{c}_to").isNull()
+                       | (F.col(f"_at_{c}_from") <= F.col(f"_at_{c}_to"))
+                       for c in qs.RANGE_COLUMNS})
+    entries = F.array(*[F.struct(F.lit(b).alias("bound"), F.col(f"_raw_{b}").alias("raw"),
+                                 F.col(f"_at_{b}").alias("instant"),
+                                 F.col(f"_range_{b.rsplit('_', 1)[0]}").alias("range_ok"))
+                        for b in qs.BOUND_ALIASES])
+    rows = q.select("filter_id", F.explode(entries).alias("e")).where(F.col("e.raw").isNotNull())
     return rows.select("filter_id", F.col("e.bound").alias("bound"), F.col("e.raw").alias("raw"),
                        F.col("e.instant").alias("instant"),
-                       F.col("e.instant").isNotNull().alias("ok"), range_ok.alias("range_ok"))
+                       F.col("e.instant").isNotNull().alias("ok"),
+                       F.col("e.range_ok").alias("range_ok"))
 
 
 INSERT_TARGETS = {"insert_user": "users", "insert_task": "tasks", "insert_tag": "tags",

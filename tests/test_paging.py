@@ -187,3 +187,23 @@ def test_numbering_splits_a_hot_group(spark):
         ordered = [i for _, i in sorted(pairs)]
         assert ordered == sorted(ordered, reverse=True)
         assert sorted(n for n, _ in pairs) == list(range(1, len(pairs) + 1))
+
+
+def test_running_last_carries_values_across_segments(spark):
+    import random
+    from pyspark.sql import functions as F
+    from tasklake.operators.ranking import running_last
+    rng = random.Random(7)
+    rows = []
+    for seq in range(3000):
+        g = "hot" if seq % 10 else f"g{seq % 7}"
+        v = rng.choice([None, None, None, f"v{seq}"])
+        rows.append((g, seq, v))
+    df = spark.createDataFrame(rows, "g string, seq long, v string")
+    out = running_last(df, ["g"], "seq", {"last_v": F.col("v")}, partitions=16).collect()
+    expect, last = {}, {}
+    for g, seq, v in sorted(rows, key=lambda r: r[1]):
+        if v is not None:
+            last[g] = v
+        expect[seq] = last.get(g)
+    assert {r.seq: r.last_v for r in out} == expect
