@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklake.functions.text import canonical_uuid, derived_uuid, is_blank, unicode_trim
-from tasklake.operators.ranking import running_last
+from tasklake.operators.ranking import number_within_groups, running_last
 from tasklake.operators.requests import calls, first_failure, uuid_of, with_known_caller
 from tasklake.operators.sequential import first_wins, key_index, resolve_in_order
 from tasklake.operators.tasks import live
@@ -552,19 +552,23 @@ def replace_task_tags(api_requests: DataFrame, users: DataFrame, tasks: DataFram
     result = rows.select("seq", F.row_number().over(w).cast("int").alias("pos"), "tag_id")
     out = acc.select("seq", "outcome").join(result, "seq", "left").select(
         "seq", "outcome", "pos", "tag_id")
-    # Rank each task's ok requests; find every tag's run that reaches the last one.
-    kw = Window.partitionBy("task_id", "user_id").orderBy("seq")
-    ranked = ok.select("seq", "task_id", "user_id", "received_at", "_wanted",
-                       F.row_number().over(kw).alias("_k"),
-                       F.count("*").over(Window.partitionBy("task_id", "user_id")).alias("_total"))
-    member = ranked.select("task_id", "user_id", "_k", "_total", "received_at",
-                           F.explode("_wanted").alias("tag_id"))
-    iw = Window.partitionBy("task_id", "user_id", "tag_id").orderBy("_k")
-    member = member.withColumn("_island", F.col("_k") - F.row_number().over(iw))
-    iw2 = Window.partitionBy("task_id", "user_id", "tag_id", "_island")
-    member = member.withColumn("_start_k", F.min("_k").over(iw2)).withColumn(
-        "_start_at", F.min_by("received_at", "_k").over(iw2))
-    final = member.where(F.col("_k") == F.col("_total"))
+    # Rank each task's ok requests; find every tag's run that reaches the last
+    # one.  Ranks come from the range-partitioned numbering and the runs from
+    # grouped aggregations, so a task replaced very often is not one window.
+    ranked = number_within_groups(ok.select("seq", "task_id", "user_id", "received_at", "_wanted"),
+                                  ["task_id", "user_id"], [F.col("seq").asc()], name="_k")
+    totals = ok.groupBy("task_id", "user_id").agg(F.count("*").alias("_total"))
+    member = (ranked.join(totals, ["task_id", "user_id"])
+              .select("task_id", "user_id", "_k", "_total", "received_at",
+                      F.explode("_wanted").alias("tag_id")))
+    member = number_within_groups(member, ["task_id", "user_id", "tag_id"], [F.col("_k").asc()],
+                                  name="_m")
+    member = member.withColumn("_island", F.col("_k") - F.col("_m"))
+    final = (member.groupBy("task_id", "user_id", "tag_id", "_island")
+             .agg(F.min("_k").alias("_start_k"), F.max("_k").alias("_end_k"),
+                  F.first("_total").alias("_total"),
+                  F.min_by("received_at", "_k").alias("_start_at"))
+             .where(F.col("_end_k") == F.col("_total")))
     before = task_tags.select(F.col("task_id").alias("_bt"), F.col("tag_id").alias("_bg"),
                               F.col("user_id").alias("_bu"), F.col("created_at").alias("_bc")) \
         .groupBy("_bt", "_bg", "_bu").agg(F.min("_bc").alias("_bc"))

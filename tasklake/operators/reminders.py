@@ -88,9 +88,16 @@ def claim_due(reminders: DataFrame, tasks: DataFrame, now=NOW, limit: int | None
 
 
 def _first_report(results: DataFrame) -> DataFrame:
-    """Number each reminder's reports by reported_at, then result_id."""
-    w = Window.partitionBy("reminder_id").orderBy("reported_at", "result_id")
-    return results.withColumn("_n", F.row_number().over(w))
+    """Flag each reminder's first report (by reported_at, then result_id) with ``_n = 1``.
+
+    The first report is a grouped min_by (partial aggregation before the
+    shuffle), so a reminder with very many reports costs one row per task.
+    """
+    first = results.groupBy(F.col("reminder_id").alias("_frid")).agg(
+        F.min_by("result_id", F.struct("reported_at", "result_id")).alias("_first"))
+    return (results.join(first, F.col("reminder_id") == F.col("_frid"), "left")
+            .withColumn("_n", F.when(F.col("result_id") == F.col("_first"), 1).otherwise(2))
+            .drop("_frid", "_first"))
 
 
 def _apply_reports(results: DataFrame, reminders: DataFrame, success: bool):
