@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasklake.functions.text import canonical_uuid, derived_uuid, is_blank, unicode_trim
+from tasklake.functions.text import derived_uuid, is_blank, unicode_trim
 from tasklake.operators.ranking import number_within_groups, running_last
 from tasklake.operators.requests import calls, first_failure, uuid_of, with_known_caller
 from tasklake.operators.sequential import first_wins, key_index, resolve_in_order

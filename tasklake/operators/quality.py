@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasklake.functions.text import col_
 
 # Unique keys of the store: (table, key columns).
 KEY_RULES = [
@@ -25,11 +24,6 @@ KEY_RULES = [
 NOT_NULL_RULES = [("tasks", "due_at", ["id"]), ("task_tags", "user_id", ["task_id", "tag_id"])]
 
 
-def key_text(c) -> Column:
-    """A key value as text; timestamps as ISO 8601 UTC with microseconds."""
-    return col_(c)
-
-
 def _as_text(df: DataFrame, c: str) -> Column:
     dtype = dict(df.dtypes)[c]
     if dtype == "timestamp":

@@ -19,7 +19,7 @@ from tasklake.operators import (delivery, legacy, lookups, mutations, paging, qu
                                 reminders as rem, requests, tags, tasks as tk, validation)
 from tasklake.session import new_location
 from tasklake.sources import json_io, snapshot
-from tasklake.sources.tables import read_store, read_table, read_tables, table_path
+from tasklake.sources.tables import read_store, read_table, read_tables
 
 NOW = "2026-07-01T00:00:00Z"
 

@@ -63,10 +63,6 @@ def write_store(spark: SparkSession, tables: dict, folder: str, layout: bool = T
     return publish(spark, folder, list(tables))
 
 
-def row_report(spark: SparkSession, counts: list[tuple], columns: str) -> DataFrame:
-    return spark.createDataFrame(counts, columns)
-
-
 def scan_tables(store: dict) -> DataFrame:
     """Rows, distinct first-column keys and NULL keys of each store table.
 
