@@ -32,6 +32,20 @@ CHECKED = {
     "upgrade_legacy_users": sql_checks.UPGRADE_LEGACY_USERS_SQL,
     "backfill_due_at": sql_checks.BACKFILL_DUE_AT_SQL,
     "backfill_link_owner": sql_checks.BACKFILL_LINK_OWNER_SQL,
+    "lookup_users": sql_checks.LOOKUP_USERS_SQL,
+    "lookup_tasks": sql_checks.LOOKUP_TASKS_SQL,
+    "lookup_tags": sql_checks.LOOKUP_TAGS_SQL,
+    "lookup_reminders": sql_checks.LOOKUP_REMINDERS_SQL,
+    "reminders_for_tasks": sql_checks.REMINDERS_FOR_TASKS_SQL,
+    "select_by_id_set": sql_checks.SELECT_BY_ID_SET_SQL,
+    "reject_past_times": sql_checks.REJECT_PAST_TIMES_SQL,
+    "claim_due": sql_checks.CLAIM_DUE_SQL,
+    "mark_sent": sql_checks.MARK_SENT_SQL,
+    "mark_failed": sql_checks.MARK_FAILED_SQL,
+    "check_tag_sets": sql_checks.CHECK_TAG_SETS_SQL,
+    "tasks_for_tags": sql_checks.TASKS_FOR_TAGS_SQL,
+    "tags_for_tasks": sql_checks.TAGS_FOR_TASKS_SQL,
+    "audit_ownership": sql_checks.AUDIT_OWNERSHIP_SQL,
 }
 
 
@@ -46,19 +60,24 @@ def canon(rows):
     return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(small):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for f in os.listdir(small):
+    for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{small}/{f}')")
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(CHECKED))
-def test_job_equals_reference_sql(spark, small, duck, name):
-    got = getattr(jobs, name)(spark, small).collect()
+def test_job_equals_reference_sql(spark, folder, duck, name):
+    got = getattr(jobs, name)(spark, folder).collect()
     want = duck.execute(CHECKED[name]).fetchall()
     assert canon(got) == canon(want)
