@@ -79,9 +79,25 @@ def _owner_check(child: DataFrame, parent: DataFrame, child_key: str, parent_key
             .drop("_pid"))
 
 
+# Columns each foreign-key and count rule reads, always with the row's identity
+# (id, or task_id and tag_id for links), so removing copies of the projected
+# rows equals removing copies of whole rows.
+AUDIT_COLUMNS = {
+    "users": ["id"],
+    "tasks": ["id", "user_id", "due_at"],
+    "tags": ["id", "user_id", "name"],
+    "task_tags": ["task_id", "tag_id", "user_id", "created_at"],
+    "reminders": ["id", "task_id", "user_id", "type", "remind_at"],
+}
+
+
+def _audit_inputs(store: dict) -> dict:
+    return {name: store[name].select(*cols).distinct() for name, cols in AUDIT_COLUMNS.items()}
+
+
 def audit_ownership(store: dict) -> DataFrame:
     """One row per owner-scoped foreign key violation."""
-    s = {name: df.distinct() for name, df in store.items()}
+    s = _audit_inputs(store)
     link_key = F.concat_ws("|", F.col("task_id"), F.col("tag_id"))
     checks = [
         ("tasks", "user", _owner_check(s["tasks"], s["users"], "user_id", "id", False), F.col("id")),
@@ -102,7 +118,7 @@ def audit_ownership(store: dict) -> DataFrame:
 
 def audit_integrity(store: dict) -> DataFrame:
     """Violations counted per rule; rules without violations are absent."""
-    s = {name: df.distinct() for name, df in store.items()}
+    s = _audit_inputs(store)
     user_ids = s["users"].select(F.col("id").alias("_uid")).distinct()
     task_pairs = s["tasks"].select(F.col("id").alias("_tid"), F.col("user_id").alias("_tu")).distinct()
     tag_pairs = s["tags"].select(F.col("id").alias("_gid"), F.col("user_id").alias("_gu")).distinct()

@@ -19,8 +19,13 @@ OUTCOMES = ["ok", "invalid", "unknown_user", "not_found", "conflict", "invalid_c
 
 
 def calls(api_requests: DataFrame, *kinds: str) -> DataFrame:
-    """Calls of the given kinds, one row per ``seq``."""
-    return api_requests.where(F.col("kind").isin(*kinds)).distinct()
+    """Calls of the given kinds, one row per ``seq``.
+
+    Rows with the same ``seq`` are retransmitted copies, so keeping one per
+    ``seq`` equals removing exact repeats; unlike a whole-row distinct it lets
+    the scan read only the columns the caller goes on to use.
+    """
+    return api_requests.where(F.col("kind").isin(*kinds)).dropDuplicates(["seq"])
 
 
 def with_known_caller(reqs: DataFrame, users: DataFrame, col: str = "user_id") -> DataFrame:
@@ -48,5 +53,5 @@ def uuid_of(col: str) -> Column:
 
 def resolve_owners(api_requests: DataFrame, users: DataFrame) -> DataFrame:
     """Every distinct call with ``known``: its caller is an existing user."""
-    reqs = api_requests.select("seq", "kind", "user_id").distinct()
+    reqs = api_requests.select("seq", "kind", "user_id").dropDuplicates(["seq"])
     return with_known_caller(reqs, users).select("seq", "kind", "known")

@@ -73,7 +73,8 @@ def _step(kind: str, api: DataFrame, s: dict):
 
 def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame]:
     """Apply every write call to the store: (new tables, seq/kind/outcome rows)."""
-    api = cut_lineage(api_requests.where(F.col("kind").isin(*WRITE_ORDER)).distinct())
+    api = cut_lineage(api_requests.where(F.col("kind").isin(*WRITE_ORDER))
+                      .dropDuplicates(["seq"]))
     state = dict(store)
     outcomes = []
     for kind in WRITE_ORDER:

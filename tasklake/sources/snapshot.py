@@ -100,15 +100,17 @@ def load_store_snapshot(spark: SparkSession, source: str, target: str) -> DataFr
     for name, df in report:
         written = spark.read.schema(schemas.STORE_TABLES[name]).parquet(table_path(target, name))
         check_schema(written.schema, schemas.STORE_TABLES[name], name)
-        read_n = df.agg(F.count("*").alias("rows_read")).withColumn("table_name", F.lit(name))
-        written_n = written.agg(F.count("*").alias("rows_written")).withColumn(
-            "table_name", F.lit(name))
-        parts.append(read_n.join(written_n, "table_name")
-                     .select("table_name", "rows_read", "rows_written"))
+        parts.append(df.agg(F.count("*").alias("rows_read")).select(
+            F.lit(name).alias("table_name"), "rows_read",
+            F.lit(0).cast("long").alias("rows_written")))
+        parts.append(written.agg(F.count("*").alias("rows_written")).select(
+            F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("rows_read"),
+            "rows_written"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("table_name").agg(F.sum("rows_read").alias("rows_read"),
+                                         F.sum("rows_written").alias("rows_written"))
 
 
 def write_tables(spark: SparkSession, store: dict, target: str) -> DataFrame:
