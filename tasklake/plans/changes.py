@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasklake.functions.text import canonical_uuid, split_id_list, unicode_trim
 from tasklake.operators import lookups, mutations, tags as tag_ops
 from tasklake.session import cut_lineage
 
@@ -71,11 +72,77 @@ def _step(kind: str, api: DataFrame, s: dict):
     raise ValueError(kind)
 
 
+def _flagged(df: DataFrame, tests: list[tuple[str, DataFrame]]) -> DataFrame:
+    """``df`` with ``_hot``: some column's value is among the matching keys."""
+    flags = []
+    for i, (col, keys) in enumerate(tests):
+        k = keys.select(F.col("_key").alias(f"_k{i}")).distinct()
+        df = df.join(k, F.col(col) == F.col(f"_k{i}"), "left")
+        flags.append(F.col(f"_k{i}").isNotNull())
+    hot = flags[0]
+    for f in flags[1:]:
+        hot = hot | f
+    return df.withColumn("_hot", hot).drop(*[f"_k{i}" for i in range(len(tests))])
+
+
+def batch_scope(calls: DataFrame, store: dict) -> tuple[dict, dict]:
+    """Split every table into the rows a batch of write calls can touch and the rest.
+
+    A call only reads and changes rows of its caller, of the ids it names,
+    of accounts holding the usernames or emails it asks for, and rows hanging
+    off those (tasks and tags of touched users, links and reminders of touched
+    tasks, tags and users).  Deciding the batch on that part alone gives the
+    same outcomes, and the untouched rest is read once and written once,
+    however many kinds the batch applies.  Returns (touched, untouched).
+    """
+    def key(c):
+        return c.alias("_key")
+
+    refs = calls.select(F.explode(F.array_compact(F.concat(
+        F.array(canonical_uuid(F.col("target_id")), canonical_uuid(F.col("task_id")),
+                canonical_uuid(F.col("tag_id"))),
+        F.coalesce(F.transform(split_id_list(F.col("ids")), lambda x: canonical_uuid(x)),
+                   F.array().cast("array<string>")),
+        F.coalesce(F.transform("tag_ids", lambda x: canonical_uuid(unicode_trim(x))),
+                   F.array().cast("array<string>"))))).alias("_key"))
+    users = store["users"]
+    wanted_names = calls.select(key(F.col("username"))).where(F.col("_key").isNotNull())
+    wanted_emails = calls.select(key(F.col("email"))).where(F.col("_key").isNotNull())
+    holders = _flagged(users.select("id", "username", "email"),
+                       [("username", wanted_names), ("email", wanted_emails)]) \
+        .where("_hot").select(key(F.col("id")))
+    hot_users = cut_lineage(calls.select(key(F.col("user_id"))).where(F.col("_key").isNotNull())
+                            .unionByName(refs).unionByName(holders).distinct())
+    refs = cut_lineage(refs.distinct())
+    t = _flagged(store["tasks"], [("user_id", hot_users), ("id", refs)])
+    g = _flagged(store["tags"], [("user_id", hot_users), ("id", refs)])
+    hot_tasks = cut_lineage(t.where("_hot").select(key(F.col("id"))).distinct())
+    hot_tags = cut_lineage(g.where("_hot").select(key(F.col("id"))).distinct())
+    flagged = {
+        "users": _flagged(users, [("id", hot_users)]),
+        "tasks": t,
+        "tags": g,
+        "task_tags": _flagged(store["task_tags"], [("user_id", hot_users), ("task_id", hot_tasks),
+                                                   ("tag_id", hot_tags)]),
+        "reminders": _flagged(store["reminders"], [("user_id", hot_users), ("task_id", hot_tasks),
+                                                   ("id", refs)]),
+    }
+    touched = {n: df.where("_hot").drop("_hot") for n, df in flagged.items()}
+    untouched = {n: df.where(~F.col("_hot")).drop("_hot") for n, df in flagged.items()}
+    return touched, untouched
+
+
 def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame]:
-    """Apply every write call to the store: (new tables, seq/kind/outcome rows)."""
+    """Apply every write call to the store: (new tables, seq/kind/outcome rows).
+
+    Only the rows the batch can touch go through the eighteen steps (each
+    step's changed table is checkpointed); the untouched rows are added back
+    once at the end.
+    """
     api = cut_lineage(api_requests.where(F.col("kind").isin(*WRITE_ORDER))
                       .dropDuplicates(["seq"]))
-    state = dict(store)
+    touched, untouched = batch_scope(api, store)
+    state = {name: cut_lineage(df) for name, df in touched.items()}
     outcomes = []
     for kind in WRITE_ORDER:
         changed, out = _step(kind, api, state)
@@ -85,7 +152,8 @@ def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame
     result = outcomes[0]
     for o in outcomes[1:]:
         result = result.unionByName(o)
-    return state, result
+    tables = {name: untouched[name].unionByName(state[name]) for name in store}
+    return tables, result
 
 
 def classify(api_requests: DataFrame, store: dict) -> DataFrame:
