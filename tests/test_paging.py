@@ -207,3 +207,35 @@ def test_running_last_carries_values_across_segments(spark):
             last[g] = v
         expect[seq] = last.get(g)
     assert {r.seq: r.last_v for r in out} == expect
+
+
+def test_page_tag_lists_equal_the_full_tag_lists(spark, folder):
+    from tasklake.operators import tags as tag_ops
+    dfs = read_tables(spark, folder, ["list_queries", "tasks", "tags", "task_tags"])
+    pages = paging.list_task_pages(dfs["list_queries"], dfs["tasks"])
+    got = {(r.filter_id, r.pos): (r.task_id, [(t.tag_id, t.name) for t in r.tags])
+           for r in tag_ops.tasks_with_tag_lists(pages, dfs["tasks"], dfs["tags"],
+                                                 dfs["task_tags"]).collect()}
+    full = {r.task_id: [(t.tag_id, t.name) for t in r.tags] for r in
+            tag_ops.group_tags_by_task(dfs["tasks"], dfs["tags"], dfs["task_tags"]).collect()}
+    want = {(r.filter_id, r.pos): (r.task_id, full.get(r.task_id, []))
+            for r in pages.where("error IS NULL AND task_id IS NOT NULL").collect()}
+    assert got == want
+
+
+def test_group_tags_by_task_matches_brute_force(spark, folder):
+    from tasklake.operators import tags as tag_ops
+    dfs = read_tables(spark, folder, ["tasks", "tags", "task_tags"])
+    tasks = {(r.id, r.user_id) for r in dfs["tasks"].where("deleted_at IS NULL").collect()}
+    tags = {(r.id, r.user_id): r for r in dfs["tags"].where("deleted_at IS NULL").collect()}
+    want = {}
+    for link in {(r.task_id, r.tag_id, r.user_id) for r in dfs["task_tags"].collect()}:
+        task_id, tag_id, user_id = link
+        if (task_id, user_id) in tasks and (tag_id, user_id) in tags:
+            want.setdefault((task_id, user_id), []).append(tags[(tag_id, user_id)])
+    want = {k: [g.id for g in sorted(v, key=lambda g: (g.created_at is None,
+                                                       g.created_at or MIN, g.id))]
+            for k, v in want.items()}
+    got = {(r.task_id, r.user_id): [t.tag_id for t in r.tags] for r in
+           tag_ops.group_tags_by_task(dfs["tasks"], dfs["tags"], dfs["task_tags"]).collect()}
+    assert got == want
