@@ -561,14 +561,15 @@ def replace_task_tags(api_requests: DataFrame, users: DataFrame, tasks: DataFram
     member = (ranked.join(totals, ["task_id", "user_id"])
               .select("task_id", "user_id", "_k", "_total", "received_at",
                       F.explode("_wanted").alias("tag_id")))
-    member = number_within_groups(member, ["task_id", "user_id", "tag_id"], [F.col("_k").asc()],
-                                  name="_m")
-    member = member.withColumn("_island", F.col("_k") - F.col("_m"))
-    final = (member.groupBy("task_id", "user_id", "tag_id", "_island")
-             .agg(F.min("_k").alias("_start_k"), F.max("_k").alias("_end_k"),
-                  F.first("_total").alias("_total"),
-                  F.min_by("received_at", "_k").alias("_start_at"))
-             .where(F.col("_end_k") == F.col("_total")))
+    # A run of a tag starts at a request whose predecessor did not list it:
+    # an anti join on (task, user, tag, k - 1), no window.
+    previous = member.select("task_id", "user_id", "tag_id",
+                             (F.col("_k") + 1).alias("_k"))
+    starts = member.join(previous, ["task_id", "user_id", "tag_id", "_k"], "left_anti")
+    last_start = starts.groupBy("task_id", "user_id", "tag_id").agg(
+        F.max("_k").alias("_start_k"), F.max_by("received_at", "_k").alias("_start_at"))
+    final = (member.where(F.col("_k") == F.col("_total"))
+             .join(last_start, ["task_id", "user_id", "tag_id"]))
     before = task_tags.select(F.col("task_id").alias("_bt"), F.col("tag_id").alias("_bg"),
                               F.col("user_id").alias("_bu"), F.col("created_at").alias("_bc")) \
         .groupBy("_bt", "_bg", "_bu").agg(F.min("_bc").alias("_bc"))
