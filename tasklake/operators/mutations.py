@@ -23,6 +23,7 @@ from tasklake.operators.requests import calls, first_failure, uuid_of, with_know
 from tasklake.operators.sequential import first_wins, key_index, resolve_in_order
 from tasklake.operators.tasks import live
 from tasklake.operators.tags import accepted_replacements
+from tasklake.session import cut_lineage
 from tasklake.operators.validation import (MAX_LEN, email_ok, id_list, stored_tag_name,
                                            too_long)
 
@@ -543,7 +544,8 @@ def replace_task_tags(api_requests: DataFrame, users: DataFrame, tasks: DataFram
     of the first request of the unbroken run of requests that contain it (or
     of the input link when the run starts before the first request).
     """
-    acc = accepted_replacements(api_requests, users, tasks, tags)
+    # One row per request, read by the result and by the new table: keep it.
+    acc = cut_lineage(accepted_replacements(api_requests, users, tasks, tags))
     ok = acc.where(F.col("outcome") == "ok")
     g = live(tags).select(F.col("id").alias("_gid"), F.col("created_at").alias("_gc")).distinct()
     rows = ok.select("seq", "task_id", "user_id", "received_at", F.explode("_wanted").alias("tag_id"))
