@@ -54,11 +54,6 @@ def first_value(pairs, key: str) -> Column:
     return F.try_element_at(F.filter(col_(pairs), lambda p: p["k"] == F.lit(key)), F.lit(1))["v"]
 
 
-def first_nonblank(pairs, keys) -> Column:
-    """The first key whose first value is non-blank after trimming; trimmed."""
-    return F.coalesce(*[F.nullif(unicode_trim(first_value(pairs, k)), F.lit("")) for k in keys])
-
-
 def parse_limit(raw) -> tuple[Column, Column]:
     """(limit, ok): empty or absent means the default; else 1 to 100."""
     raw = col_(raw)

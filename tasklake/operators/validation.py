@@ -170,14 +170,6 @@ INSERT_TARGETS = {"insert_user": "users", "insert_task": "tasks", "insert_tag":
                   "insert_reminder": "reminders"}
 
 
-def new_row_id(table: str, salt=None) -> Column:
-    """Deterministic new id of an insert request: a hash of table, seq and arrival."""
-    parts = [F.lit(table), F.col("seq"), F.col("received_at")]
-    if salt is not None:
-        parts.append(salt)
-    return derived_uuid(*parts)
-
-
 def assign_row_defaults(api_requests: DataFrame, existing: dict) -> DataFrame:
     """A fresh id and audit timestamps for every insert request.
 

@@ -54,6 +54,3 @@ def read_store(spark: SparkSession, folder: str, check: bool = True) -> dict:
     return read_tables(spark, folder, schemas.STORE_TABLES, check=check)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact repeated rows (extract copies)."""
-    return df.dropDuplicates()
