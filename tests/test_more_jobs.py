@@ -191,3 +191,57 @@ def test_snapshot_and_table_writes_round_trip(spark, folder):
         b = read_table(spark, target, name)
         assert written[name] == a.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _pairs(query):
+    """Decoded key/value pairs in order; pairs with a bad percent escape or ';' are skipped."""
+    import re
+    from urllib.parse import unquote_plus
+    out = []
+    for seg in query.split("&"):
+        if seg == "" or ";" in seg:
+            continue
+        k, _, v = seg.partition("=")
+        if re.search(r"%(?![0-9a-fA-F]{2})", k + v):
+            continue
+        out.append((unquote_plus(k), unquote_plus(v)))
+    return out
+
+
+def _first(pairs, key):
+    return next((v for k, v in pairs if k == key), None)
+
+
+def test_saved_query_helpers_match_python_parsing(spark, folder):
+    import datetime as dt
+    from tasklake.functions.querystring import BOUND_ALIASES
+    from tasklake.operators import paging
+    lq = read_table(spark, folder, "list_queries")
+    queries = {r.filter_id: (r.user_id, _pairs(r.query)) for r in lq.collect()}
+    enums = {r.filter_id: r for r in validation.normalize_enums(lq).collect()}
+    for fid, (_, pairs) in queries.items():
+        status, priority = _first(pairs, "status"), _first(pairs, "priority")
+        if status is None and priority is None:
+            assert fid not in enums
+            continue
+        s = model.lower(model.trim(status)).replace("-", "_") if status and model.trim(status) else None
+        p = model.lower(model.trim(priority)) if priority and model.trim(priority) else None
+        assert (enums[fid].status, enums[fid].priority) == (s, p)
+        assert enums[fid].status_ok == (s is None or s in ("todo", "in_progress", "done"))
+    bounds = {(r.filter_id, r.bound): r for r in validation.normalize_time_bounds(lq).collect()}
+    for fid, (_, pairs) in queries.items():
+        for bound, aliases in BOUND_ALIASES.items():
+            raw = next((model.trim(v) for v in (_first(pairs, a) for a in aliases)
+                        if v is not None and model.trim(v) != ""), None)
+            assert ((fid, bound) in bounds) == (raw is not None)
+            if raw is not None:
+                assert bounds[(fid, bound)].raw == raw
+    cursors = {r.filter_id: r for r in paging.resolve_cursors(lq, read_table(spark, folder, "tasks")).collect()}
+    for fid, (_, pairs) in queries.items():
+        last = _first(pairs, "last_id")
+        raw = last if last not in (None, "") else (_first(pairs, "lastId") or None)
+        assert (fid in cursors) == (raw is not None)
+        if raw is not None:
+            canon = model.uuid(raw)
+            assert cursors[fid].cursor == (canon or raw)
+            assert (cursors[fid].outcome == "invalid") == (canon is None)
