@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklake.llm import quality, secrets, sharding
+from tasklake.llm import bpe, decontaminate, quality, secrets, sharding, url_filter, warc
+
+#: Rules by domain and path, and bare domains known for spam.
+URL_ENTRIES = {
+    "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
+    "cheap-pills.example.com": "block", "free-bets.example.com": "block", "adult-x.example.net": "block",
+    "spam-farm.example.org": "block", "casino-win.example.org": "block", "ads-track.example.org": "block",
+}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +50,30 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long")
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in secrets.PATTERNS],
                         _hex_digest(joined(base)).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the URL rules and the list of spam domains allow."""
+    judged = url_filter.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_ENTRIES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed_domain")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, with the share of each item's shingles found."""
+    found = decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "contained")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records that a reader finds in them."""
+    written = warc.write_archives(_table(spark, folder, "pages"))
+    return warc.read_archives(spark, written, with_payload=False).drop("payload")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them."""
+    definition = bpe.read_definition()
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), definition).drop("text")
+    return bpe.decode(encoded, definition).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), _hex_digest(F.col("decoded")).alias("decoded_sha256"))

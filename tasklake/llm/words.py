@@ -34,6 +34,11 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A-Z only, so that every other letter keeps its form."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join with a materialised narrow table, broadcast only if its row count allows it.
 
