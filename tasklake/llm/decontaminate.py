@@ -8,23 +8,16 @@ Candidates are then verified on the shingles themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasklake.llm.words import SHINGLE_WORDS, join_small, split_words
+from tasklake.llm.words import SHINGLE_WORDS, computed_once, join_small, split_words, windows
 from tasklake.session import cut_lineage
 
 #: Share of an item's distinct shingles that a document must contain.
 CONTAINMENT = 0.75
 
 
-def _windows(items: str, combine) -> Column:
-    """``combine`` applied to every window of five array elements; a shorter array is one window."""
-    n = F.size(items)
-    count = F.when(n >= SHINGLE_WORDS, n - (SHINGLE_WORDS - 1)).otherwise(F.least(n, F.lit(1)))
-    return F.transform(F.slice(F.sequence(F.lit(0), F.greatest(n, F.lit(1))), 1, count), combine)
-
-
 def _with_words(frame: DataFrame) -> DataFrame:
     return frame.withColumn("words", split_words(F.lower(F.coalesce("body", F.lit("")))))
 
@@ -32,14 +25,14 @@ def _with_words(frame: DataFrame) -> DataFrame:
 def _shingle_hashes(frame: DataFrame) -> DataFrame:
     """Add ``hashes``: a 64-bit hash of each shingle of ``body``."""
     hashed = _with_words(frame).withColumn("codes", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
-    return hashed.withColumn("hashes", _windows("codes", lambda i: F.xxhash64(
-        *[F.get("codes", i + k) for k in range(SHINGLE_WORDS)]))).drop("codes")
+    return hashed.withColumn("hashes", computed_once(windows("codes", lambda i: F.xxhash64(
+        *[F.get("codes", i + k) for k in range(SHINGLE_WORDS)])))).drop("codes")
 
 
 def _shingles(frame: DataFrame) -> DataFrame:
     """Add ``shingles``: the distinct shingles of ``body`` as texts."""
-    return _with_words(frame).withColumn("shingles", F.array_distinct(_windows(
-        "words", lambda i: F.array_join(F.slice("words", i + 1, SHINGLE_WORDS), " ")))).drop("words")
+    return _with_words(frame).withColumn("shingles", computed_once(F.array_distinct(windows(
+        "words", lambda i: F.array_join(F.slice("words", i + 1, SHINGLE_WORDS), " "))))).drop("words")
 
 
 def _signatures(items: DataFrame, containment: float) -> DataFrame:

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasklake.llm.words import BLANKS, split_words, without_blanks
+from tasklake.llm.words import BLANKS, computed_once, split_words, without_blanks
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -66,7 +66,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("ordered")).cast("long").alias("n_repeat_words"),
         F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"))
-    return out.select("row.*", measures.alias("measures"))
+    return out.select("row.*", computed_once(measures).alias("measures"))
 
 
 def judge(docs: DataFrame, text: str = "text", thresholds: dict = THRESHOLDS) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklake.llm import bpe, decontaminate, quality, secrets, sharding, url_filter, warc
+from tasklake.llm import bpe, decontaminate, near_duplicates, quality, secrets, sharding, url_filter, warc
 
 #: Rules by domain and path, and bare domains known for spam.
 URL_ENTRIES = {
@@ -77,3 +77,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode(encoded, definition).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), _hex_digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document's shingle set and the smallest id among its near duplicates."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))

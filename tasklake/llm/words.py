@@ -34,11 +34,28 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def computed_once(column: Column) -> Column:
+    """The same column, out of reach of filter pushdown.
+
+    Spark moves a filter on a derived array below the steps that derive it,
+    and would then split a text again for every element.  It leaves filters
+    above expressions that number rows.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, column)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only, so that every other letter keeps its form."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def windows(items: str, combine) -> Column:
+    """``combine`` applied to every window of five array elements; a shorter array is one window."""
+    n = F.size(items)
+    count = F.when(n >= SHINGLE_WORDS, n - (SHINGLE_WORDS - 1)).otherwise(F.least(n, F.lit(1)))
+    return F.transform(F.slice(F.sequence(F.lit(0), F.greatest(n, F.lit(1))), 1, count), combine)
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join with a materialised narrow table, broadcast only if its row count allows it.
 
