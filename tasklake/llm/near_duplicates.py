@@ -84,13 +84,17 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels: Column) -> DataFrame:
-    """The pairs (a, b) of sets that truly link, by exact intersection."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    wanted = cut_lineage(ends.join(sets, "set").select("row", "set"))
-    texts = join_small(docs, wanted, "row")
-    full = cut_lineage(_ordered(_codes(texts), levels).groupBy("set").agg(F.first("shingles").alias("shingles")))
-    both = (pairs.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b"))
+def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that truly link, by exact intersection.
+
+    Texts are picked where they lie and become shingles there, so that each
+    pair moves one set, and each distinct ``b`` another.
+    """
+    of_a = pairs.join(sets.select(F.col("set").alias("a"), "row"), "a")
+    of_b = pairs.select("b").distinct().join(sets.select(F.col("set").alias("b"), "row"), "b")
+    shingles = lambda ends: _codes(join_small(docs.select("row", "text"), cut_lineage(ends), "row")).drop("row")
+    both = shingles(of_a).withColumnRenamed("shingles", "of_a").join(
+        shingles(of_b).withColumnRenamed("shingles", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.withColumn("shared", computed_once(shared)).where(
         100 * F.col("shared") >= PERCENT * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
@@ -127,7 +131,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Each set is compared with the pivot that it meets in most regions.
     votes = shared.where("set <> pivot").groupBy("set", "pivot").count()
     best = votes.groupBy("set").agg(F.max_by("pivot", "count").alias("b")).select(F.col("set").alias("a"), "b")
-    links = cut_lineage(_linked(cut_lineage(best), docs, sets, levels))
+    links = cut_lineage(_linked(cut_lineage(best), docs, sets))
     roots = components(links)
 
     grouped = shared.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
@@ -138,7 +142,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = open_.join(other, "region").where(
         (F.col("set") < F.col("other")) & (F.col("root") != F.col("other_root")) & _possible("n", "m", "at", "there"))
     pairs = cut_lineage(rest.select(F.col("set").alias("a"), F.col("other").alias("b")).distinct())
-    links = links.union(_linked(pairs, docs, sets, levels))
+    links = links.union(_linked(pairs, docs, sets))
     roots = components(links).withColumnRenamed("node", "set")
 
     placed = join_small(known, cut_lineage(roots), "set", "left").withColumn("root", F.coalesce("root", "set"))
