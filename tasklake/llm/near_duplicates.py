@@ -22,6 +22,9 @@ from tasklake.session import cut_lineage
 #: Two documents link when this percentage of their united shingles is shared.
 PERCENT = 75
 
+#: Rounds in which each document is compared with one pivot, before all open pairs are compared.
+PIVOT_ROUNDS = 1
+
 #: Shingles are counted in this many bins; a shingle that fills its bin well above the others counts as frequent.
 FREQUENCY_BINS = 1 << 16
 
@@ -87,17 +90,30 @@ def components(edges: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that truly link, by exact intersection.
 
+    Sets are first compared by 16 bits of each shingle, which can only
+    overstate what they share; whole shingles move for the few pairs left.
+    """
+    short = lambda s: F.shiftright(s, 48).cast("short")
+    return _compared(cut_lineage(_compared(pairs, docs, sets, short)), docs, sets, lambda s: s)
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, code) -> DataFrame:
+    """The pairs whose sets can share enough, as far as ``code`` of their shingles tells.
+
     Texts are picked where they lie and become shingles there, so that each
     pair moves one set, and each distinct ``b`` another.
     """
+    def coded(ends: DataFrame, name: str) -> DataFrame:
+        found = _codes(join_small(docs.select("row", "text"), cut_lineage(ends), "row"))
+        return found.withColumn(name, F.transform("shingles", code)).drop("row", "shingles")
+
     of_a = pairs.join(sets.select(F.col("set").alias("a"), "row"), "a")
     of_b = pairs.select("b").distinct().join(sets.select(F.col("set").alias("b"), "row"), "b")
-    shingles = lambda ends: _codes(join_small(docs.select("row", "text"), cut_lineage(ends), "row")).drop("row")
-    both = shingles(of_a).withColumnRenamed("shingles", "of_a").join(
-        shingles(of_b).withColumnRenamed("shingles", "of_b"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.withColumn("shared", computed_once(shared)).where(
-        100 * F.col("shared") >= PERCENT * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
+    both = coded(of_a, "of_a").join(coded(of_b, "of_b"), "b")
+    # Shingles of one set with equal codes count each, so nothing that is shared goes uncounted.
+    merged = F.size("of_a") - F.size(F.array_distinct("of_a"))
+    return both.withColumn("shared", computed_once(F.size(F.array_intersect("of_a", "of_b")) + merged)).where(
+        (100 + PERCENT) * F.col("shared") >= PERCENT * (F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
 def _possible(n: str, m: str, i: str, j: str) -> Column:
@@ -106,6 +122,26 @@ def _possible(n: str, m: str, i: str, j: str) -> Column:
     return (100 + PERCENT) * F.least(n - i, m - j) >= PERCENT * (n + m)
 
 
+def _worth_comparing(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share enough regions to link.
+
+    What two sets share lies in regions of both, or among the later shingles
+    of the one whose regions end first.
+    """
+    ends = [members.select(*[F.col(c).alias(f"{c}_{end}") for c in members.columns]) for end in "ab"]
+    both = pairs.join(ends[0], F.col("a") == F.col("set_a")).join(ends[1], F.col("b") == F.col("set_b"))
+    later = F.greatest(*[F.ceil(F.col(n) * PERCENT / 100) - 1 for n in ("n_a", "n_b")])
+    most = F.size(F.array_intersect("regions_a", "regions_b")) + later
+    return both.where((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _open_regions(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of regions that still hold documents of different groups, with their ``root``."""
+    grouped = join_small(shared, roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    mixed = grouped.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return cut_lineage(grouped.join(mixed.select("region"), "region"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, ``n_shingles`` and ``component_id``, the smallest linked doc_id.
 
@@ -114,6 +150,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keep their own id.  Repeated rows stay, and rows without an id take part
     but name no component.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     base = _codes(docs)
     levels = _frequency_levels(base)
@@ -125,23 +162,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prefix = F.slice("shingles", 1, F.col("n") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1)
     entries = _ordered(_codes(single), levels).select("set", "n", F.posexplode(prefix).alias("at", "region"))
     region = Window.partitionBy("region")
-    shared = cut_lineage(entries.withColumns({"pivot": F.min("set").over(region), "last": F.max("set").over(region)})
-                         .where("pivot <> last").drop("last").distinct())
-
-    # Each set is compared with the pivot that it meets in most regions.
-    votes = shared.where("set <> pivot").groupBy("set", "pivot").count()
-    best = votes.groupBy("set").agg(F.max_by("pivot", "count").alias("b")).select(F.col("set").alias("a"), "b")
-    links = cut_lineage(_linked(cut_lineage(best), docs, sets))
-    roots = components(links)
-
-    grouped = shared.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
-        "root", F.coalesce("root", "set"))
-    mixed = grouped.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_ = cut_lineage(grouped.join(mixed.select("region"), "region").select("region", "set", "n", "at", "root"))
-    other = open_.toDF("region", "other", "m", "there", "other_root")
+    shared = cut_lineage(entries.withColumns({"low": F.min("set").over(region), "high": F.max("set").over(region)})
+                         .where("low <> high").drop("low", "high"))
+    # An original shares more of its shingles than its edited copies do, which makes it the better pivot.
+    central = shared.groupBy("set").agg((F.count("*") / F.first("n")).alias("centrality"))
+    shared = cut_lineage(join_small(shared, cut_lineage(central), "set"))
+
+    members = cut_lineage(shared.groupBy("set").agg(F.first("n").alias("n"), F.collect_list("region").alias("regions")))
+
+    links = tested = spark.createDataFrame([], "a long, b long")
+    roots = spark.createDataFrame([], "set long, root long")
+    for number in range(PIVOT_ROUNDS):
+        order = F.col("centrality") if number == 0 else F.xxhash64("set", F.lit(number)).cast("double")
+        open_ = _open_regions(shared, roots)
+        pivots = open_.groupBy("region").agg(F.max(F.struct(order.alias("by"), "set", "root")).alias("pivot"))
+        votes = open_.join(pivots, "region").where("root <> pivot.root").groupBy(
+            F.col("set").alias("a"), F.col("pivot.set").alias("b")).count()
+        best = votes.join(tested, ["a", "b"], "left_anti").groupBy("a").agg(F.max_by("b", "count").alias("b"))
+        pairs = cut_lineage(_worth_comparing(best, members))
+        tested = tested.union(pairs)
+        links = cut_lineage(links.union(_linked(pairs, docs, sets)))
+        roots = cut_lineage(components(links).withColumnRenamed("node", "set"))
+
+    open_ = _open_regions(shared, roots).drop("centrality")
+    other = open_.select("region", *[F.col(c).alias(f"{c}_2") for c in ("set", "n", "at", "root")])
     rest = open_.join(other, "region").where(
-        (F.col("set") < F.col("other")) & (F.col("root") != F.col("other_root")) & _possible("n", "m", "at", "there"))
-    pairs = cut_lineage(rest.select(F.col("set").alias("a"), F.col("other").alias("b")).distinct())
+        (F.col("set") < F.col("set_2")) & (F.col("root") != F.col("root_2")) & _possible("n", "n_2", "at", "at_2"))
+    pairs = rest.select(F.col("set").alias("a"), F.col("set_2").alias("b")).distinct()
+    pairs = cut_lineage(_worth_comparing(pairs, members))
     links = links.union(_linked(pairs, docs, sets))
     roots = components(links).withColumnRenamed("node", "set")
 
