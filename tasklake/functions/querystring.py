@@ -28,9 +28,9 @@ BOUND_ALIASES = {
 }
 RANGE_COLUMNS = ["created", "due", "completed"]
 
-_RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:[.,]\d+)?(?:Z|[+-]\d{2}:\d{2})$"
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_LIMIT = r"^[+-]?0*([0-9]{1,4})$"
+_RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:[.,]\d+)?(?:Z|[+-]\d{2}:\d{2})\z"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+_LIMIT = r"^[+-]?0*([0-9]{1,4})\z"
 
 
 def query_pairs(query) -> Column:

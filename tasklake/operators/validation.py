@@ -20,7 +20,7 @@ MAX_LEN = {"username": 255, "email": 255, "password": 255, "name": 255, "color":
 
 # local@domain: one @, a non-empty local part without white space and a
 # dotted domain.
-_EMAIL = r"^[^@\p{IsWhite_Space}]+@[^@\p{IsWhite_Space}.]+(\.[^@\p{IsWhite_Space}.]+)+$"
+_EMAIL = r"^[^@\p{IsWhite_Space}]+@[^@\p{IsWhite_Space}.]+(\.[^@\p{IsWhite_Space}.]+)+\z"
 
 WRITE_KINDS = ["insert_user", "update_user", "insert_task", "patch_task", "insert_tag",
                "patch_tag", "insert_reminder", "patch_reminder"]

@@ -148,7 +148,8 @@ def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame
         changed, out = _step(kind, api, state)
         for name, df in changed.items():
             state[name] = cut_lineage(df)
-        outcomes.append(cut_lineage(out.select("seq", F.lit(kind).alias("kind"), "outcome")))
+        # A replacement returns a row for each tag; its outcome counts once.
+        outcomes.append(cut_lineage(out.select("seq", F.lit(kind).alias("kind"), "outcome").distinct()))
     result = outcomes[0]
     for o in outcomes[1:]:
         result = result.unionByName(o)
@@ -163,7 +164,7 @@ def classify(api_requests: DataFrame, store: dict) -> DataFrame:
     parts = []
     for kind in WRITE_ORDER:
         _, out = _step(kind, api, s)
-        parts.append(out.select("seq", F.lit(kind).alias("kind"), "outcome"))
+        parts.append(out.select("seq", F.lit(kind).alias("kind"), "outcome").distinct())
     reads = {
         "get_task": lookups.lookup_tasks(api, s["users"], s["tasks"]),
         "get_tag": lookups.lookup_tags(api, s["users"], s["tags"]),

@@ -294,9 +294,15 @@ def delivery_lag_quantiles(spark, folder):
 
 
 def send_with(spark, folder, sender=None, now=NOW):
-    """Every claimable reminder passed to ``sender`` (the default log sender if None)."""
+    """Every claimable reminder passed to ``sender`` (the default log sender if None).
+
+    The outcomes are written once and read back, so reading the result again
+    sends nothing again.
+    """
     r, t = _t(spark, folder, "reminders", "tasks")
-    return delivery.send_with(r, t, sender or delivery.default_sender(), now)
+    loc = new_location(spark, "send_with")
+    delivery.send_with(r, t, sender or delivery.default_sender(), now).write.parquet(loc)
+    return spark.read.parquet(loc)
 
 
 def delivery_log(spark, folder, now=NOW):

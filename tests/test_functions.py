@@ -77,36 +77,29 @@ def utc(text_value):
     return dt.datetime.fromisoformat(text_value)
 
 
-def test_parses_search_status_priority_and_ranges(spark):
-    q = ("limit=10&search=quarterly+report&status=in-progress&priority=HIGH"
-         "&created_from=2026-04-01&created_to=2026-04-01&dueAtFrom=2026-04-02T15:04:05Z"
-         "&completed_at_to=2026-04-03")
-    got = parse(spark, q)
+def test_offsets_move_a_bound_across_midnight(spark):
+    """An end date covers its whole day, also the last of a leap February."""
+    got = parse(spark, "completedFrom=2028-02-29T22:10:00-03:00&completedTo=2028-02-29T23:59:59-02:00&due_to=2028-02-29")
     assert got["error"] is None
-    assert got["limit"] == 10 and got["search"] == "quarterly report"
-    assert got["status"] == "in_progress" and got["priority"] == "high"
-    assert got["created_from"] == utc("2026-04-01T00:00:00")
-    assert got["created_before"] == utc("2026-04-02T00:00:00")
-    assert got["due_from"] == utc("2026-04-02T15:04:05")
-    assert got["completed_before"] == utc("2026-04-04T00:00:00")
+    assert got["completed_from"] == utc("2028-03-01T01:10:00")
+    assert got["due_before"] == utc("2028-03-01T00:00:00")
 
 
-def test_rejects_reversed_range(spark):
-    assert parse(spark, "created_from=2026-04-06&created_to=2026-04-04")["error"] == "created_range"
+def test_ranges_are_compared_as_instants(spark):
+    """The text of the lower bound sorts first, but its instant is the later one."""
+    assert parse(spark, "created_from=2027-01-01T00:30:00-05:00&created_to=2027-01-01T01:00:00Z")["error"] == "created_range"
+    assert parse(spark, "created_from=2027-01-01T06:30:00%2B05:00&created_to=2027-01-01T02:00:00Z")["error"] is None
 
 
-def test_date_only_bounds_may_meet(spark):
-    got = parse(spark, "created_from=2026-04-05&created_to=2026-04-04")
-    assert got["error"] is None and got["created_from"] == got["created_before"]
+def test_trailing_newlines_are_not_part_of_a_value(spark):
+    assert parse(spark, "limit=7%0A")["error"] == "limit"
+    assert parse(spark, "last_id=6ba7b810-9dad-11d1-80b4-00c04fd430c8%0A")["error"] == "last_id"
 
 
-def test_rejects_bad_time_format(spark):
-    assert parse(spark, "due_to=04-03-2026")["error"] == "due_to"
-
-
-def test_rejects_unknown_status_and_priority(spark):
-    assert parse(spark, "status=started")["error"] == "status"
-    assert parse(spark, "priority=urgent")["error"] == "priority"
+def test_impossible_dates_and_made_up_words_are_errors(spark):
+    assert parse(spark, "completed_from=2027-02-29")["error"] == "completed_from"
+    assert parse(spark, "priority=low,medium")["error"] == "priority"
+    assert parse(spark, "status=todo%00")["error"] == "status"
 
 
 def test_first_error_in_order_and_limits(spark):
