@@ -12,13 +12,18 @@ This module reproduces that order without a loop over requests:
   same result as deciding them one by one;
 * a ready request conflicts when another entity currently holds one of its
   resulting key values; otherwise it applies (or is rejected by a final
-  check) and its entity's values move on.
+  check) and its entity's values move on;
+* the next request of an entity conflicts at once, ready or not, when no
+  earlier pending request targets the entity that holds the wanted value,
+  because nothing can free that value in time.  However many sign-ups compete
+  for one name, they settle in two rounds.
 
 Each round is a few aggregations and joins over the pending requests and the
 entities they touch, and the earliest pending request is always ready, so the
 rounds end.  The number of rounds is the length of the longest chain of
 requests linked through shared keys; independent requests, however many,
-settle in the first round.  Between rounds the working frames are
+settle in the first round.  Changes of one entity still take a round each.
+Between rounds the working frames are
 checkpointed to the session's checkpoint folder, so lineage stays short and a
 lost executor recomputes one round at most.
 """
@@ -118,26 +123,29 @@ def resolve_in_order(requests: DataFrame, entities: DataFrame, index: DataFrame,
         ready_seq = (tk.join(first, "_key").groupBy("seq")
                      .agg(F.bool_and(F.col("seq") == F.col("_first")).alias("_ready"))
                      .where("_ready").select("seq"))
-        ready = cur.join(ready_seq, "seq", "left_semi")
+        next_of = pending.groupBy(F.col("eid").alias("_target")).agg(F.min("seq").alias("_next"))
+        foremost = cur.join(next_of, (F.col("eid") == F.col("_target")) & (F.col("seq") == F.col("_next")), "left_semi")
         # Who holds each key now: untouched entities from the initial index,
         # target entities from their live values.
         live_keys = _explode_keys(
             state, [F.concat(F.lit(f"k{i}:"), k(lambda v: F.col(v))) for i, k in enumerate(keys)],
             ["eid"])
         holders = base_index.unionByName(live_keys)
-        wanted = _explode_keys(ready, [F.concat(F.lit(f"k{i}:"), k(r)) for i, k in enumerate(keys)],
+        wanted = _explode_keys(foremost, [F.concat(F.lit(f"k{i}:"), k(r)) for i, k in enumerate(keys)],
                                ["seq", "eid"])
         clash = (wanted.join(holders.withColumnRenamed("eid", "_holder"), "_key")
-                 .where(F.col("_holder") != F.col("eid")).select("seq").distinct())
-        flagged = ready.join(clash.withColumn("_clash", F.lit(True)), "seq", "left")
+                 .where(F.col("_holder") != F.col("eid"))
+                 .join(next_of, F.col("_holder") == F.col("_target"), "left")
+                 .where(F.col("_next").isNull() | (F.col("_next") > F.col("seq"))).select("seq").distinct())
+        flagged = (cur.join(ready_seq.withColumn("_ready", F.lit(True)), "seq", "left")
+                   .join(clash.withColumn("_clash", F.lit(True)), "seq", "left")
+                   .where(F.col("_ready").isNotNull() | F.col("_clash").isNotNull()))
         outcome = F.when(F.col("_clash").isNotNull(), F.lit("conflict"))
         if reject is not None:
             outcome = outcome.when(F.coalesce(reject(r), F.lit(False)), F.lit("invalid"))
         flagged = flagged.withColumn("outcome", outcome.otherwise(F.lit("ok")))
-        # Kept in memory for the two cuts below and the final result; its
-        # lineage starts at this round's checkpointed state and requests.
-        decisions = flagged.select("seq", "eid", "outcome", "received_at",
-                                   *[F.col(f"r_{v}").alias(v) for v in values]).persist()
+        decisions = _cut(flagged.select("seq", "eid", "outcome", "received_at",
+                                        *[F.col(f"r_{v}").alias(v) for v in values]))
         decided_parts.append(decisions)
         applied = decisions.where(F.col("outcome") == "ok").select(
             F.col("eid").alias("_aeid"), F.col("received_at").alias("_at"),

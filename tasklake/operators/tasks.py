@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklake.functions.text import matches_search, term_matches, unicode_trim
@@ -130,3 +130,38 @@ def utc(value: str | dt.datetime) -> Column:
     if isinstance(value, dt.datetime):
         value = value.isoformat()
     return F.lit(value).cast("timestamp")
+
+
+def daily_backlog(tasks: DataFrame) -> DataFrame:
+    """Per UTC day: tasks created, completed and deleted, and those open and overdue at its end.
+
+    A task is open from its creation until it is completed or deleted, by
+    these times alone.  Each task adds a few dated changes, which are summed
+    by day before the running totals; those run over one row per calendar day.
+    """
+    day = lambda c: F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(c) / 86_400_000_000).cast("int"))
+    t = tasks.where(F.col("created_at").isNotNull()).select(
+        "id", "created_at", "completed_at", "deleted_at", "due_at").distinct().select(
+        *[day(f"{c}_at").alias(c) for c in ("created", "completed", "deleted", "due")])
+    closed = F.least("completed", "deleted")
+    late = F.when(F.col("due").isNotNull(), F.greatest("created", "due"))
+    counts = ["created", "completed", "deleted", "opened", "overdue"]
+
+    def change(date, **amounts):
+        return F.struct(date.alias("day"), *[F.lit(amounts.get(c, 0)).alias(c) for c in counts])
+
+    def span(start, name):
+        lasts = start.isNotNull() & (closed.isNull() | (start < closed))
+        return [change(F.when(lasts, start), **{name: 1}), change(F.when(lasts, closed), **{name: -1})]
+
+    changes = F.array(*[change(F.col(c), **{c: 1}) for c in counts[:3]],
+                      *span(F.col("created"), "opened"), *span(late, "overdue"))
+    by_day = t.select(F.inline(changes)).where("day IS NOT NULL").groupBy("day").agg(*[F.sum(c).alias(c) for c in counts])
+    seen = F.when(F.col("created") + F.col("completed") + F.col("deleted") > 0, F.col("day"))
+    days = by_day.agg(F.min(seen).alias("low"), F.max(seen).alias("high")).where("low IS NOT NULL").select(
+        F.explode(F.sequence("low", "high")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far)
+    return days.join(by_day, "day", "left").select(
+        "day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts[:3]],
+        total("opened").alias("open_at_end"), total("overdue").alias("overdue_at_end"))

@@ -315,22 +315,51 @@ def delivery_log(spark, folder, now=NOW):
     return back
 
 
-def deliver_due(spark, folder, now=NOW):
-    """One delivery round: claim, re-check, send through the log sender, record.
+def _claim_round(spark, folder, loc, now):
+    """Claim every due reminder and re-check it: (table after the claims, rows to send).
 
     The claimed table and the claimed ids are written first; the re-check and
     the send read them back, so the send runs once per claimed row.
     """
     r, t = _t(spark, folder, "reminders", "tasks")
     table, claimed = rem.claim_due(r, t, now, limit=None)
-    loc = new_location(spark, "deliver_due")
     table.write.parquet(f"{loc}/claimed_table")
     claimed.select("id").write.parquet(f"{loc}/claimed_ids")
     claimed_table = spark.read.schema(schemas.REMINDERS).parquet(f"{loc}/claimed_table")
     ids = spark.read.parquet(f"{loc}/claimed_ids").select(F.col("id").alias("_cid"))
     recheck = claimed_table.join(ids, F.col("id") == F.col("_cid"), "left_semi").where(
         F.col("status") == "processing")
-    sendable = lookups._reminders_of_live_tasks(recheck, t)
+    return claimed_table, lookups._reminders_of_live_tasks(recheck, t)
+
+
+def deliver_with_sender(spark, folder, sender=None, now=NOW):
+    """One delivery round with a sender that may fail; returns the claimed reminders as they are afterwards.
+
+    ``sender`` takes a dict of the reminder's fields and returns an error
+    text, or None for success; an exception counts as its message.  Without
+    a sender, the round replays what was reported: each reminder ends as its
+    first row in send_results says, or well if it has none.
+    """
+    loc = new_location(spark, "deliver_with_sender")
+    claimed_table, sendable = _claim_round(spark, folder, loc, now)
+    rows = sendable.select(*delivery.SENDER_FIELDS).dropDuplicates(["id"])
+    if sender is None:
+        reported = _t(spark, folder, "send_results").groupBy(F.col("reminder_id").alias("_rid")).agg(
+            F.min_by("error", F.struct("reported_at", "result_id")).alias("reported_error"))
+        rows = rows.join(reported, F.col("id") == F.col("_rid"), "left").drop("_rid")
+        sender = delivery.replaying_sender()
+    delivery.pass_to(sender, rows).write.parquet(f"{loc}/deliveries")
+    deliveries = spark.read.parquet(f"{loc}/deliveries")
+    snapshot.write_store(spark, {"reminders": delivery.record_outcomes(claimed_table, deliveries, now)}, loc)
+    final = read_table(spark, loc, "reminders")
+    return final.join(deliveries.select("id"), "id", "left_semi").select(
+        "id", "status", "attempts", "last_attempt_error", "sent_at").distinct()
+
+
+def deliver_due(spark, folder, now=NOW):
+    """One delivery round: claim, re-check, send through the log sender, record."""
+    loc = new_location(spark, "deliver_due")
+    claimed_table, sendable = _claim_round(spark, folder, loc, now)
     sent = sendable.select("id", "attempts", delivery.log_line().alias("log_line"),
                            F.lit(None).cast("string").alias("error"))
     sent.write.parquet(f"{loc}/deliveries")
@@ -343,6 +372,11 @@ def deliver_due(spark, folder, now=NOW):
                              n.alias("sent_at"), "log_line")
 
 
+def daily_task_backlog(spark, folder):
+    """Day by day: tasks created, completed and deleted, and the open and overdue backlog."""
+    return tk.daily_backlog(_t(spark, folder, "tasks"))
+
+
 # Audits and migrations ---------------------------------------------------------------
 
 def audit_keys(spark, folder):

@@ -440,3 +440,34 @@ SELECT DISTINCT * FROM (
   WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM u)
 )
 """
+
+DAILY_TASK_BACKLOG_SQL = """
+WITH t AS (SELECT DISTINCT id, created_at AS c, completed_at AS f, deleted_at AS x, due_at AS d
+           FROM tasks WHERE created_at IS NOT NULL),
+span AS (SELECT min(least(c, f, x)) AS low, max(greatest(c, f, x)) AS high FROM t),
+days AS (SELECT unnest(generate_series(date_trunc('day', low), date_trunc('day', high), INTERVAL 1 DAY)) AS d0 FROM span)
+SELECT CAST(d0 AS DATE) AS day,
+       count(*) FILTER (c >= d0 AND c < d0 + INTERVAL 1 DAY) AS created,
+       count(*) FILTER (f >= d0 AND f < d0 + INTERVAL 1 DAY) AS completed,
+       count(*) FILTER (x >= d0 AND x < d0 + INTERVAL 1 DAY) AS deleted,
+       count(*) FILTER (c < d0 + INTERVAL 1 DAY AND coalesce(f >= d0 + INTERVAL 1 DAY, true)
+                        AND coalesce(x >= d0 + INTERVAL 1 DAY, true)) AS open_at_end,
+       count(*) FILTER (c < d0 + INTERVAL 1 DAY AND coalesce(f >= d0 + INTERVAL 1 DAY, true)
+                        AND coalesce(x >= d0 + INTERVAL 1 DAY, true) AND d < d0 + INTERVAL 1 DAY) AS overdue_at_end
+FROM days CROSS JOIN t GROUP BY d0
+"""
+
+DELIVER_WITH_SENDER_SQL = """
+WITH reported AS (
+  SELECT reminder_id, error FROM send_results
+  QUALIFY row_number() OVER (PARTITION BY reminder_id ORDER BY reported_at NULLS FIRST, result_id) = 1),
+due AS (
+  SELECT DISTINCT r.* FROM reminders r
+  WHERE remind_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+    AND (status = 'pending' OR status = 'processing' AND updated_at < TIMESTAMPTZ '2026-06-30 23:50:00+00')
+    AND EXISTS (SELECT 1 FROM tasks t WHERE t.id = r.task_id AND t.user_id = r.user_id AND t.deleted_at IS NULL))
+SELECT id, CASE WHEN error IS NULL THEN 'sent' WHEN attempts + 1 >= 3 THEN 'failed' ELSE 'pending' END AS status,
+       attempts + 1 AS attempts, coalesce(error, last_attempt_error) AS last_attempt_error,
+       CASE WHEN error IS NULL THEN TIMESTAMPTZ '2026-07-01 00:00:00+00' ELSE sent_at END AS sent_at
+FROM due LEFT JOIN reported ON reminder_id = id
+"""

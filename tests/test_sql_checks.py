@@ -46,6 +46,8 @@ CHECKED = {
     "tasks_for_tags": sql_checks.TASKS_FOR_TAGS_SQL,
     "tags_for_tasks": sql_checks.TAGS_FOR_TASKS_SQL,
     "audit_ownership": sql_checks.AUDIT_OWNERSHIP_SQL,
+    "daily_task_backlog": sql_checks.DAILY_TASK_BACKLOG_SQL,
+    "deliver_with_sender": sql_checks.DELIVER_WITH_SENDER_SQL,
 }
 
 
