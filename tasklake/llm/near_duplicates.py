@@ -37,20 +37,25 @@ def _codes(docs: DataFrame) -> DataFrame:
         *[F.get("codes", i + k) for k in range(SHINGLE_WORDS)]))))).drop("codes")
 
 
+def _short(shingle: Column) -> Column:
+    return F.shiftright(shingle, 48).cast("short")
+
+
 def _bin(shingle: Column) -> Column:
     return F.shiftrightunsigned(shingle, 48).cast("int")
 
 
-def _frequency_levels(sets: DataFrame) -> Column:
+def _frequency_levels(binned: DataFrame) -> Column:
     """A constant array: for each bin 0, or the doublings by which its count exceeds chance.
 
-    The order of shingles affects only how many documents share a region,
-    never which links are found, so counts by bin are enough.
+    ``bins`` holds the first 16 bits of every shingle of a document.  The
+    order of shingles affects only how many documents share a region, never
+    which links are found, so counts by bin are enough.
     """
     counts = np.zeros(FREQUENCY_BINS)
-    bins = sets.select(F.explode("shingles").alias("s")).groupBy(_bin(F.col("s")).alias("bin")).count()
-    for row in bins.collect():  # at most FREQUENCY_BINS rows
-        counts[row["bin"]] = row["count"]
+    found = binned.select(F.explode("bins").alias("bin")).groupBy("bin").count()
+    for row in found.collect():  # at most FREQUENCY_BINS rows
+        counts[row["bin"] % FREQUENCY_BINS] = row["count"]
     usual = np.median(counts)
     excess = np.maximum(counts - usual - 6 * np.sqrt(usual + 1), 0)
     levels = np.minimum(np.ceil(np.log2(excess + 1)), 31).astype(int)
@@ -93,8 +98,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     Sets are first compared by 16 bits of each shingle, which can only
     overstate what they share; whole shingles move for the few pairs left.
     """
-    short = lambda s: F.shiftright(s, 48).cast("short")
-    return _compared(cut_lineage(_compared(pairs, docs, sets, short)), docs, sets, lambda s: s)
+    return _compared(cut_lineage(_compared(pairs, docs, sets, _short)), docs, sets, lambda s: s)
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, code) -> DataFrame:
@@ -152,11 +156,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    base = _codes(docs)
-    levels = _frequency_levels(base)
     # Equal sets are one point: everything below works on distinct sets, named by a hash of their shingles.
-    known = cut_lineage(base.select("doc_id", "row", F.size("shingles").alias("n"),
-                                    F.xxhash64(F.array_sort("shingles")).alias("set")))
+    base = _codes(docs).select(
+        "doc_id", "row", F.size("shingles").alias("n"), F.xxhash64(F.sort_array("shingles")).alias("set"),
+        F.transform("shingles", _short).alias("bins")).persist()
+    levels = _frequency_levels(base)
+    known = cut_lineage(base.drop("bins"))
+    base.unpersist()
     sets = cut_lineage(known.where("n > 0").groupBy("set").agg(F.min("row").alias("row"), F.first("n").alias("n")))
     single = join_small(docs, sets.select("row", "set", "n"), "row")
     prefix = F.slice("shingles", 1, F.col("n") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1)
