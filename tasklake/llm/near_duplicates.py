@@ -12,11 +12,15 @@ sizes and positions leave a link possible, are then compared with each other.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasklake.llm.words import SHINGLE_WORDS, computed_once, join_small, lower_ascii, split_words, windows
+from tasklake.llm.shingles import from_shingles, lists
+from tasklake.llm.words import computed_once, join_small
 from tasklake.session import cut_lineage
 
 #: Two documents link when this percentage of their united shingles is shared.
@@ -29,24 +33,23 @@ PIVOT_ROUNDS = 1
 FREQUENCY_BINS = 1 << 16
 
 
-def _codes(docs: DataFrame) -> DataFrame:
-    """doc key and ``shingles``: distinct 64-bit hashes of the text's five-word shingles."""
-    body = lower_ascii(F.coalesce("text", F.lit("")))
-    words = docs.withColumn("codes", F.transform(split_words(body), lambda w: F.xxhash64(w))).drop("text")
-    return words.withColumn("shingles", computed_once(F.array_distinct(windows("codes", lambda i: F.xxhash64(
-        *[F.get("codes", i + k) for k in range(SHINGLE_WORDS)]))))).drop("codes")
+def _points(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Size, name (a hash of all shingles) and frequency bins of each set."""
+    names = [int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
+    return [pa.array([len(s) for s in sets], pa.int32()), pa.array(names, pa.int64()), _short_codes(sets)[0]]
 
 
-def _short(shingle: Column) -> Column:
-    return F.shiftright(shingle, 48).cast("short")
+def _short_codes(sets: list[np.ndarray]) -> list[pa.Array]:
+    """The first 16 bits of every shingle."""
+    return [lists([(s >> np.uint64(48)).astype(np.uint16).view(np.int16) for s in sets], pa.int16())]
 
 
-def _bin(shingle: Column) -> Column:
-    return F.shiftrightunsigned(shingle, 48).cast("int")
+def _whole_codes(sets: list[np.ndarray]) -> list[pa.Array]:
+    return [lists([s.view(np.int64) for s in sets], pa.int64())]
 
 
-def _frequency_levels(binned: DataFrame) -> Column:
-    """A constant array: for each bin 0, or the doublings by which its count exceeds chance.
+def _frequency_levels(binned: DataFrame) -> np.ndarray:
+    """For each bin 0, or the doublings by which its count exceeds chance.
 
     ``bins`` holds the first 16 bits of every shingle of a document.  The
     order of shingles affects only how many documents share a region, never
@@ -58,14 +61,18 @@ def _frequency_levels(binned: DataFrame) -> Column:
         counts[row["bin"] % FREQUENCY_BINS] = row["count"]
     usual = np.median(counts)
     excess = np.maximum(counts - usual - 6 * np.sqrt(usual + 1), 0)
-    levels = np.minimum(np.ceil(np.log2(excess + 1)), 31).astype(int)
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
+    return np.minimum(np.ceil(np.log2(excess + 1)), 31).astype(np.uint64)
 
 
-def _ordered(sets: DataFrame, levels: Column) -> DataFrame:
-    """Replace ``shingles`` by sorted codes in which frequent shingles come last."""
-    code = lambda s: F.shiftleft(F.get(levels, _bin(s)).cast("long"), 58) + F.shiftrightunsigned(s, 6)
-    return sets.withColumn("shingles", computed_once(F.sort_array(F.transform("shingles", code))))
+def _regions(levels: np.ndarray):
+    """A function for the regions of each set: those of its shingles that any linked set must meet, frequent ones last."""
+    def make(sets: list[np.ndarray]) -> list[pa.Array]:
+        found = []
+        for s in sets:
+            codes = np.sort((levels[s >> np.uint64(48)] << np.uint64(58)) + (s >> np.uint64(6)))
+            found.append(codes[:len(s) + (-len(s) * PERCENT) // 100 + 1].view(np.int64))
+        return [lists(found, pa.int64())]
+    return make
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -98,18 +105,19 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     Sets are first compared by 16 bits of each shingle, which can only
     overstate what they share; whole shingles move for the few pairs left.
     """
-    return _compared(cut_lineage(_compared(pairs, docs, sets, _short)), docs, sets, lambda s: s)
+    near = cut_lineage(_compared(pairs, docs, sets, "array<short>", _short_codes))
+    return _compared(near, docs, sets, "array<long>", _whole_codes)
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, code) -> DataFrame:
-    """The pairs whose sets can share enough, as far as ``code`` of their shingles tells.
+def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, kind: str, codes) -> DataFrame:
+    """The pairs whose sets can share enough, as far as the ``codes`` of their shingles tell.
 
     Texts are picked where they lie and become shingles there, so that each
     pair moves one set, and each distinct ``b`` another.
     """
     def coded(ends: DataFrame, name: str) -> DataFrame:
-        found = _codes(join_small(docs.select("row", "text"), cut_lineage(ends), "row"))
-        return found.withColumn(name, F.transform("shingles", code)).drop("row", "shingles")
+        texts = join_small(docs.select("row", "text"), cut_lineage(ends), "row").drop("row")
+        return from_shingles(texts, f"{name} {kind}", codes)
 
     of_a = pairs.join(sets.select(F.col("set").alias("a"), "row"), "a")
     of_b = pairs.select("b").distinct().join(sets.select(F.col("set").alias("b"), "row"), "b")
@@ -157,16 +165,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     # Equal sets are one point: everything below works on distinct sets, named by a hash of their shingles.
-    base = _codes(docs).select(
-        "doc_id", "row", F.size("shingles").alias("n"), F.xxhash64(F.sort_array("shingles")).alias("set"),
-        F.transform("shingles", _short).alias("bins")).persist()
+    base = from_shingles(docs, "n int, set long, bins array<short>", _points).persist()
     levels = _frequency_levels(base)
     known = cut_lineage(base.drop("bins"))
     base.unpersist()
     sets = cut_lineage(known.where("n > 0").groupBy("set").agg(F.min("row").alias("row"), F.first("n").alias("n")))
-    single = join_small(docs, sets.select("row", "set", "n"), "row")
-    prefix = F.slice("shingles", 1, F.col("n") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1)
-    entries = _ordered(_codes(single), levels).select("set", "n", F.posexplode(prefix).alias("at", "region"))
+    single = join_small(docs, sets, "row").select("set", "n", "text")
+    entries = from_shingles(single, "regions array<long>", _regions(levels)).select(
+        "set", "n", F.posexplode("regions").alias("at", "region"))
     region = Window.partitionBy("region")
     shared = cut_lineage(entries.withColumns({"low": F.min("set").over(region), "high": F.max("set").over(region)})
                          .where("low <> high").drop("low", "high"))
@@ -196,7 +202,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         (F.col("set") < F.col("set_2")) & (F.col("root") != F.col("root_2")) & _possible("n", "n_2", "at", "at_2"))
     pairs = rest.select(F.col("set").alias("a"), F.col("set_2").alias("b")).distinct()
     pairs = cut_lineage(_worth_comparing(pairs, members))
-    links = links.union(_linked(pairs, docs, sets))
+    # What is linked already hangs on its root, so only new links can lengthen a path.
+    links = roots.select(F.col("set").alias("a"), F.col("root").alias("b")).union(_linked(pairs, docs, sets))
     roots = components(links).withColumnRenamed("node", "set")
 
     placed = join_small(known, cut_lineage(roots), "set", "left").withColumn("root", F.coalesce("root", "set"))
