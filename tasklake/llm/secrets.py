@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasklake.llm.words import computed_once
+
 #: Kind: pattern, group whose length counts, fewest characters of that group.
 PATTERNS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -34,7 +36,7 @@ BINS_PER_DECADE, MOST_DECADES = 20, 30
 
 @dataclass(frozen=True)
 class Battery:
-    """False-discovery rate per length class, and the largest deviation of the two order tests."""
+    """False-discovery rate per encoding and length class, and the largest deviation of the two order tests."""
 
     false_discovery_rate: float = 0.001
     order_z: float = 3.3
@@ -113,22 +115,23 @@ def _serial_z(codes: Column, n: Column) -> Column:
     return F.abs(sums["lagged"] / F.greatest(sums["square"], F.lit(1e-9)) * F.sqrt(n))
 
 
-def _thresholds(tested: DataFrame, rate: float) -> dict[int, int]:
-    """Smallest bin per length class at which the expected share of false finds stays under ``rate``.
+def _thresholds(tested: DataFrame, rate: float) -> dict[tuple[str, int], int]:
+    """Smallest bin per encoding and length class at which the expected share of false finds stays under ``rate``.
 
     Benjamini-Hochberg on a histogram: the driver sees one row for each
-    length class and bin, never the strings.
+    encoding, length class and bin, never the strings.  Encodings stand
+    apart, so that many slugs and paths do not hide keys without separators.
     """
-    counts: dict[int, dict[int, int]] = {}
-    for row in tested.groupBy("length_class", "bin").count().collect():
-        counts.setdefault(row["length_class"], {})[row["bin"]] = row["count"]
+    counts: dict[tuple[str, int], dict[int, int]] = {}
+    for row in tested.groupBy("encoding", "length_class", "bin").count().collect():
+        counts.setdefault((row["encoding"], row["length_class"]), {})[row["bin"]] = row["count"]
     out = {}
-    for length_class, bins in counts.items():
+    for group, bins in counts.items():
         total, above = sum(bins.values()), 0
         for b in sorted(bins, reverse=True):
             above += bins[b]
             if total * 10 ** (-b / BINS_PER_DECADE) <= rate * above:
-                out[length_class] = b
+                out[group] = b
     return out
 
 
@@ -141,25 +144,28 @@ def scan(docs: DataFrame, text: str = "text", battery: Battery = Battery()) -> D
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     known = F.concat(*[_found(body, kind, *rule) for kind, rule in PATTERNS.items()])
-    tests = F.transform(_found(body, "random", CANDIDATE, 0, 20), lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), _battery(s["value"]).alias("test")))
+    plain = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "secrets"]).alias("row")
+    spans = docs.select(row, computed_once(plain(known)).alias("known"),
+                        computed_once(_found(body, "random", CANDIDATE, 0, 20)).alias("candidates"))
+    unknown = F.filter("candidates", lambda s: ~F.exists(
+        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    tested = spans.select("row", "known", computed_once(F.transform(unknown, lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
+        _battery(s["value"]).alias("test")))).alias("tests"))
     ordered = (F.col("test.runs_z") < battery.order_z) & (F.col("test.serial_z") < battery.order_z)
-    limits = _thresholds(docs.select(F.explode(tests).alias("x")).select("x.test")
-                         .where(ordered).select("test.length_class", "test.bin"), battery.false_discovery_rate)
+    limits = _thresholds(tested.select(F.explode("tests").alias("x")).select("x.test").where(ordered)
+                         .select("test.encoding", "test.length_class", "test.bin"), battery.false_discovery_rate)
 
     def passes(s: Column) -> Column:
         t = s["test"]
         enough = F.lit(False)
-        for length_class, b in limits.items():
-            enough = enough | ((t["length_class"] == length_class) & (t["bin"] >= b))
+        for (encoding, length_class), b in limits.items():
+            enough = enough | ((t["encoding"] == encoding) & (t["length_class"] == length_class) & (t["bin"] >= b))
         return enough & (t["runs_z"] < battery.order_z) & (t["serial_z"] < battery.order_z)
 
-    plain = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "secrets"]).alias("row")
-    out = docs.select(row, plain(known).alias("known"), tests.alias("tests"))
-    added = F.filter("tests", lambda s: passes(s) & ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return out.select("row.*", F.sort_array(F.concat("known", plain(added))).alias("secrets"))
+    added = F.filter("tests", passes)
+    return tested.select("row.*", F.sort_array(F.concat("known", plain(added))).alias("secrets"))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
