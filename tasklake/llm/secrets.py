@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +24,20 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Encodings from the narrowest to the widest alphabet; the first that fits a string is taken.
-ENCODINGS = {"hex": DIGITS + "abcdef", "base32": UPPER + "234567", "base36": LOWER + DIGITS,
+ENCODINGS = {"hex": DIGITS + "abcdef", "upper hex": DIGITS + "ABCDEF", "base32": UPPER + "234567",
+             "base36": LOWER + DIGITS, "upper base36": UPPER + DIGITS,
              "base64": UPPER + LOWER + DIGITS + "+/", "base64url": UPPER + LOWER + DIGITS + "-_",
              "mixed": UPPER + LOWER + DIGITS + "+/-_"}
 
 #: Chance that two characters of ordinary words are equal.
 WORD_COINCIDENCE = 0.065
 
+#: Chance that a letter of ordinary words is one of A to F, and that a digit of ordinary numbers is one of 2 to 7.
+HEX_LETTER, BASE32_DIGIT = 0.32, 0.6
+
+#: Chance that ordinary text goes from a letter straight to a digit, or back, at a given place.
+WORD_SWITCH = 0.05
+
 #: Bins of -log10(p) for the corpus-wide false-discovery control.
 BINS_PER_DECADE, MOST_DECADES = 20, 30
 
@@ -71,11 +79,37 @@ def _normal_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(-1.5976 * x - 0.07056 * x * x * x))
 
 
+def _log_make_up(value: Column, name: str) -> Column:
+    """Log of the chance that ordinary text stays inside the encoding's alphabet and mixes letters and digits as much.
+
+    The second part is Chernoff's bound on the number of places where a
+    letter meets a digit.  Alphabets with separators hold most text, and ids
+    in one case mix digits too, so there it counts only for strings in both
+    cases.
+    """
+    n = F.length(value).cast("double")
+    digits = n - F.length(F.translate(value, DIGITS, ""))
+    inside = F.lit(0.0)
+    if name in ("hex", "upper hex"):
+        inside = (n - digits) * math.log(HEX_LETTER)
+    elif name == "base32":
+        inside = digits * math.log(BASE32_DIGIT)
+    classes = F.translate(value, LOWER + UPPER + DIGITS, "a" * 52 + "0" * 10)
+    share = (F.regexp_count(classes, F.lit("a0")) + F.regexp_count(classes, F.lit("0a"))) / (n - 1)
+    rest = F.greatest(1 - share, F.lit(1e-9))
+    mixed = F.when(share > WORD_SWITCH, (1 - n) * (
+        share * F.log(share / WORD_SWITCH) + rest * F.log(rest / (1 - WORD_SWITCH)))).otherwise(0.0)
+    if len(ENCODINGS[name]) > len(LOWER + DIGITS):
+        mixed = F.when((F.lower(value) != value) & (F.upper(value) != value), mixed).otherwise(0.0)
+    return inside + mixed
+
+
 def _battery(value: Column) -> Column:
     """Test one string: its length class, -log10(p) bin, and the two order statistics.
 
-    ``bin`` is small for ordinary words: p is the chance that a string whose
-    characters repeat as in words is as evenly spread over its alphabet.
+    ``bin`` is small for ordinary words: p combines, by Fisher's method, the
+    chance that a string whose characters repeat as in words is as evenly
+    spread over its alphabet with the chance of its make-up.
     """
     def under(name: str, alphabet: str) -> Column:
         k = len(alphabet)
@@ -85,6 +119,8 @@ def _battery(value: Column) -> Column:
         chi = k * squares / n - n
         excess = n * (max(k * WORD_COINCIDENCE, 1.6) - 1)
         even = _normal_tail((chi - (k - 1) - excess) / F.sqrt(2.0 * (k - 1) + 4 * excess))
+        both = F.log(even) + _log_make_up(value, name)
+        surprise = -(both + F.log(1 - both)) / math.log(10)
         high = F.translate(value, alphabet, "0" * (k // 2) + "1" * (k - k // 2))
         ones = n - F.length(F.replace(high, F.lit("1"), F.lit("")))
         zeros = n - ones
@@ -95,7 +131,7 @@ def _battery(value: Column) -> Column:
         return F.struct(
             F.lit(name).alias("encoding"),
             F.floor(F.log2(n / 20)).cast("int").alias("length_class"),
-            F.least(F.floor(-F.log10(even) * BINS_PER_DECADE), F.lit(BINS_PER_DECADE * MOST_DECADES))
+            F.least(F.floor(surprise * BINS_PER_DECADE), F.lit(BINS_PER_DECADE * MOST_DECADES))
             .cast("int").alias("bin"),
             F.abs((runs - expected) / spread).alias("runs_z"),
             _serial_z(codes, n).alias("serial_z"))
