@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tasklake.llm import bpe, decontaminate, near_duplicates, quality, secrets, sharding, url_filter, warc
 
-#: Rules by domain and path, and bare domains known for spam.
-URL_ENTRIES = {
+#: Rules by domain and path.
+URL_RULES = {
     "org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block",
-    "cheap-pills.example.com": "block", "free-bets.example.com": "block", "adult-x.example.net": "block",
-    "spam-farm.example.org": "block", "casino-win.example.org": "block", "ads-track.example.org": "block",
 }
 
+#: Sites known for spam, which move between top-level domains.
+SPAM_SITES = ["cheap-pills.example", "free-bets.example", "adult-x.example", "spam-farm.example", "casino-win.example",
+              "ads-track.example"]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -52,9 +54,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         _hex_digest(joined(base)).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
+def _spam_domains(pages: DataFrame) -> DataFrame:
+    """The domains among the pages' hosts that hold a spam site, under any top-level domain."""
+    hosts = url_filter.with_host_and_path(pages).select("host").distinct()
+    site = F.regexp_extract("host", r"(?:^|\.)([^.]+\.[^.]+)\.[^.]+$", 1)
+    return hosts.where(site.isin(SPAM_SITES)).select(
+        F.substring_index("host", ".", -3).alias("entry"), F.lit("block").alias("verdict")).distinct()
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which pages the URL rules and the list of spam domains allow."""
-    judged = url_filter.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_ENTRIES)
+    """Which pages the URL rules and the domains of spam sites allow."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    rules = spark.createDataFrame([*URL_RULES.items()], "entry string, verdict string")
+    judged = url_filter.judge_urls(pages, rules.union(_spam_domains(pages)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed_domain")
 
 

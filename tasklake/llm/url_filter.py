@@ -120,15 +120,20 @@ def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
     return pages.withColumns({"host": lower_ascii(host), "path": path})
 
 
-def _candidates(entries: list[str]) -> Column:
+def _shapes(entries: DataFrame) -> list[tuple[int, int]]:
+    """The number of host labels and the length of the path of listed keys, once each."""
+    host = F.substring_index("entry", "/", 1)
+    labels = F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+    return sorted(map(tuple, entries.select(labels, F.length("entry") - F.length(host)).distinct().collect()))
+
+
+def _candidates(shapes: list[tuple[int, int]]) -> Column:
     """The keys that could be listed for a URL, most specific first.
 
     Listed keys have few shapes (number of host labels, length of the path),
     so a URL has one candidate for each shape, however long it is.  Keys with
     a path are rules and come before bare domains.
     """
-    shapes = sorted({(host.count(".") + 1, len(slash + path)) for host, slash, path in
-                     (e.partition("/") for e in entries)})
     labels = F.length("host") - F.length(F.replace(F.col("host"), F.lit("."), F.lit(""))) + 1
     options = []
     for n, size in shapes:
@@ -140,24 +145,30 @@ def _candidates(entries: list[str]) -> Column:
     return F.sort_array(F.array_compact(F.array(*options)), asc=False)
 
 
-def judge_urls(pages: DataFrame, entries: Mapping[str, str], url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, entries: Mapping[str, str] | DataFrame, url: str = "url") -> DataFrame:
     """Add host, path, ``rule``, ``listed_domain`` and ``verdict`` (allow or block) to every page.
 
-    ``entries`` maps ``domain/path`` rules and bare domains to a verdict.  An
-    entry fits its domain and all subdomains, and paths that start with its
-    own.  The longest fitting rule decides; without one, the longest listed
-    domain; without either, the page is allowed.
+    ``entries`` maps ``domain/path`` rules and bare domains to a verdict; long
+    lists come as a frame with the columns ``entry`` and ``verdict``, where
+    block wins if an entry has both.  An entry fits its domain and all
+    subdomains, and paths that start with its own.  The longest fitting rule
+    decides; without one, the longest listed domain; without either, the page
+    is allowed.
     """
     spark = pages.sparkSession
-    if not entries:
+    if not isinstance(entries, DataFrame):
+        entries = spark.createDataFrame([*entries.items()], "entry string, verdict string")
+    entries = cut_lineage(entries.where("entry IS NOT NULL").select("entry", "verdict"))
+    shapes = _shapes(entries)
+    if not shapes:
         none = F.lit(None).cast("string")
         return with_host_and_path(pages, url).withColumns(
             {"rule": none, "listed_domain": none, "verdict": F.lit("allow")})
-    out = with_host_and_path(pages, url).withColumn("candidates", _candidates(list(entries)))
+    out = with_host_and_path(pages, url).withColumn("candidates", _candidates(shapes))
     key = lambda c: F.concat(c["verdict"], F.lit(" "), c["entry"])
     universe = out.select("host", "path").distinct().select(
-        F.explode(_candidates(list(entries))).alias("c")).select(key(F.col("c")).alias("key"))
-    listed = spark.createDataFrame([(f"{v} {e}",) for e, v in entries.items()], "key string")
+        F.explode(_candidates(shapes)).alias("c")).select(key(F.col("c")).alias("key"))
+    listed = entries.select(F.concat("verdict", F.lit(" "), "entry").alias("key"))
     held = spark.sparkContext.broadcast(build_cascade(listed, universe))
 
     @F.pandas_udf("int")

@@ -16,6 +16,12 @@ from tokenizers import Tokenizer
 from tasklake.llm import bpe, decontaminate, queries, token_counts, url_filter, warc
 
 
+#: The rules of the query and some bare domains.
+URL_ENTRIES = queries.URL_RULES | dict.fromkeys([
+    "cheap-pills.example.com", "free-bets.example.com", "adult-x.example.net", "spam-farm.example.org",
+    "casino-win.example.org", "ads-track.example.org"], "block")
+
+
 def _judge(url, entries):
     rest = (url or "").partition("://")[2]
     host = re.match(r"[^/?#]*", rest)[0]
@@ -32,14 +38,33 @@ def test_url_verdicts_equal_brute_force(spark, small):
            "http://example.org/en/1", "http://example.org/en/2", "http://www.spam-farm.example.org", "http://com/de/://x", "http://É.com/fr/"]
     pages = spark.createDataFrame([(u, "x") for u in odd * 2], "url string, candidates string").unionByName(
         spark.read.parquet(f"{small}/pages.parquet").select("url", F.lit("x").alias("candidates")))
-    out = url_filter.judge_urls(pages.drop("candidates"), queries.URL_ENTRIES).collect()
+    out = url_filter.judge_urls(pages.drop("candidates"), URL_ENTRIES).collect()
     assert len(out) == pages.count()
     for r in out:
-        assert (r["host"], r["path"], r["rule"], r["verdict"]) == _judge(r["url"], queries.URL_ENTRIES)
-    assert url_filter.judge_urls(pages.limit(0), queries.URL_ENTRIES).count() == 0
+        assert (r["host"], r["path"], r["rule"], r["verdict"]) == _judge(r["url"], URL_ENTRIES)
+    assert url_filter.judge_urls(pages.limit(0), URL_ENTRIES).count() == 0
     assert {r["verdict"] for r in url_filter.judge_urls(pages, {}).collect()} == {"allow"}
 
 
+def test_spam_sites_are_blocked_under_every_top_level_domain(spark, tmp_path):
+    hosts = {f"{www}{site}.{end}": f"{site}.{end}" for site in ("casino-win.example", "adult-x.example")
+             for end in ("com", "net", "info") for www in ("", "www.")}
+    hosts |= dict.fromkeys(["notcasino-win.example.com", "casino-win.example", "casino-win.example.other.com"])
+    pages = [(i, f"http://{host}/x") for i, host in enumerate(hosts)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    out = {r["host"]: r for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert {h: r["listed_domain"] for h, r in out.items()} == hosts
+    assert all((r["verdict"] == "block") == (hosts[h] is not None) for h, r in out.items())
+
+
+def test_long_lists_come_as_a_frame(spark):
+    pages = spark.range(3000).select(F.format_string("http://a.site%d.com/x", "id").alias("url"), "id")
+    entries = spark.range(0, 6000, 3).select(F.format_string("site%d.com", "id").alias("entry"), F.lit("block").alias("verdict"))
+    entries = entries.union(spark.createDataFrame([("site3.com", "allow"), (None, "block")], "entry string, verdict string"))
+    out = url_filter.judge_urls(pages, entries).collect()
+    assert len(out) == 3000 and all((r["verdict"] == "block") == (r["id"] % 3 == 0) for r in out)
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(30000).select(F.concat(F.lit("k"), "id").alias("key"))
     listed = spark.range(0, 30000, 17).select(F.concat(F.lit("k"), "id").alias("key"))
