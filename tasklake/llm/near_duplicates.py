@@ -154,16 +154,15 @@ def _open_regions(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return cut_lineage(grouped.join(mixed.select("region"), "region"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, ``n_shingles`` and ``component_id``, the smallest linked doc_id.
+def _row_hash() -> Column:
+    """Names a document by id and text, since ids can clash."""
+    return F.xxhash64("doc_id", "text").alias("row")
 
-    ``docs`` has doc_id and text; other columns are ignored.  Texts under
-    five words are one shingle.  Texts without words link with nothing and
-    keep their own id.  Repeated rows stay, and rows without an id take part
-    but name no component.
-    """
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, its row hash, ``n`` shingles, the ``root`` of its group and ``component_id``."""
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    docs = docs.select("doc_id", "text", _row_hash())
     # Equal sets are one point: everything below works on distinct sets, named by a hash of their shingles.
     base = from_shingles(docs, "n int, set long, bins array<short>", _points).persist()
     levels = _frequency_levels(base)
@@ -209,18 +208,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = join_small(known, cut_lineage(roots), "set", "left").withColumn("root", F.coalesce("root", "set"))
     names = placed.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("first_id"))
     return placed.join(names, "root", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"),
+        "doc_id", "row", "n", "root",
         F.when(F.col("n") > 0, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, ``n_shingles`` and ``component_id``, the smallest linked doc_id.
+
+    ``docs`` has doc_id and text; other columns are ignored.  Texts under
+    five words are one shingle.  Texts without words link with nothing and
+    keep their own id.  Repeated rows stay, and rows without an id take part
+    but name no component.
+    """
+    return _grouped(docs).select("doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id")
+
+
 def keep_first(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id; columns stay as they are.
 
-    Repeated rows with that id are reduced to one, and documents without an id are kept.
+    Rows of a group that share that id are reduced to one, and documents
+    without an id are kept.  Different texts with one id are judged apart.
     """
-    groups = cut_lineage(near_duplicates(docs))
-    extra = cut_lineage(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    repeated = cut_lineage(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    rest = join_small(docs, extra, "doc_id", "left_anti").select(docs.columns)
-    once = join_small(rest, repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.unionByName(join_small(rest, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    alone = F.when(F.col("n") > 0, F.col("root")).otherwise(F.col("row"))
+    groups = cut_lineage(_grouped(docs).where("doc_id IS NOT NULL").select(
+        "row", alone.alias("group"), (F.col("doc_id") == F.col("component_id")).alias("is_first")))
+    firsts = groups.where("is_first")
+    several = cut_lineage(firsts.groupBy("group").agg(F.min("row").alias("kept"), F.count("*").alias("n")).where("n > 1"))
+    others = join_small(firsts, several, "group").where("row <> kept").select("row")
+    extra = cut_lineage(groups.where("NOT is_first").select("row").union(others).distinct())
+    repeated = cut_lineage(several.select(F.col("kept").alias("row")))
+    named = docs.select(F.when(F.col("doc_id").isNotNull(), _row_hash()).alias("row"), F.struct("*").alias("doc"))
+    rest = join_small(named, extra, "row", "left_anti")
+    once = join_small(rest, repeated, "row", "left_anti")
+    return once.unionByName(join_small(rest, repeated, "row", "left_semi").dropDuplicates(["row"])).select("doc.*")

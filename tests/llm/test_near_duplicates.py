@@ -66,3 +66,11 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == frame.columns
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 5, 6]
     assert near_duplicates.keep_first(frame.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    text, other = "the same seven words are said again", "a text of its own without any copy"
+    third, fourth = "one more text that has no copy at all", "what stands here is said nowhere else"
+    rows = [(1, text), (2, text), (2, other), (7, fourth), (7, third), (7, third), (8, ""), (8, " ")]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, text), (2, other), (7, fourth), (7, third), (8, ""), (8, " ")])
