@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklake.llm import bpe, decontaminate, near_duplicates, quality, secrets, sharding, url_filter, warc
+from tasklake.llm import (
+    bpe,
+    decontaminate,
+    divergence,
+    near_duplicates,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    url_filter,
+    warc,
+)
 
 #: Rules by domain and path.
 URL_RULES = {
@@ -94,3 +105,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The size of every document's shingle set and the smallest id among its near duplicates."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that set each source apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words in each document, those removed as repeats, and a digest of the words that stay."""
+    cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _hex_digest(F.col("kept")).alias("kept_sha256"))
