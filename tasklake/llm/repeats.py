@@ -15,6 +15,7 @@ symbols of all documents by name.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
-from tasklake.llm.words import BROADCAST_ROWS
+from tasklake.llm.words import BROADCAST_ROWS, join_small
 from tasklake.session import cut_lineage
 
 #: Repeats of at least this many words are removed.
@@ -135,21 +137,25 @@ def _spans(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return (low.astype(np.int64) << 32) | high
 
 
+def _flat(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names and text numbers of all words, and where each text begins."""
+    names = _word_names([w for ws in words for w in ws])
+    return names, np.repeat(np.arange(len(words)), [len(ws) for ws in words]), np.cumsum([0, *map(len, words)])
+
+
 def _symbols(words: list[list[bytes]]) -> tuple[np.ndarray, ...]:
     """(text, name, check, span) of all symbols; short ones have no check and the span that decides them."""
-    names = _word_names([w for ws in words for w in ws])
-    text = np.repeat(np.arange(len(words)), [len(ws) for ws in words])
-    begins = np.cumsum([0, *map(len, words)])
-    names_, start, end, text_, low, high = _short_symbols(names, text)
+    names, text, begins = _flat(words)
+    contracted, start, end, text, low, high = _short_symbols(names, text)
     short = (end - start >= SHORT_WORDS) & (high - low < WINDOW)
     # The deciding words tell more than the symbol: two overlapping blocks of 2, 4, 8 or 16 cover them.
     low, high, found = low[short], high[short], np.zeros(short.sum(), dtype=np.uint64)
     for size, block in _blocks(names[0]):
         fits = (high - low >= size) & (high - low < 2 * size)
         found[fits] = _joined(_joined(block[low[fits]], block[high[fits] - size]), (high - low)[fits].astype(np.uint64))
-    parts = [(text_[short], found, np.zeros(len(found), dtype=np.uint64), low, high)]
-    for both, s, e, t in _long_symbols(names_, start, end, text_):
-        parts.append((t, both[0], both[1] | np.uint64(1), s, e))
+    parts = [(text[short], found, np.zeros(len(found), dtype=np.uint64), low, high)]
+    for both, first, last, of in _long_symbols(contracted, start, end, text):
+        parts.append((of, both[0], both[1] | np.uint64(1), first, last))
     text, name, check, low, high = (np.concatenate(x) for x in zip(*parts, strict=True))
     return text, name, check, _spans(low - begins[text], high - begins[text])
 
@@ -163,46 +169,68 @@ def _blocks(names: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         size *= 2
 
 
-def _open_windows(words: list[list[bytes]], known: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+def _open_windows(words: list[list[bytes]], known: pa.Array) -> tuple[np.ndarray, ...]:
     """Windows that ``known`` symbols leave open, with their names, and the repeated long symbols without a name."""
-    text, _, check, span = _symbols(words)
-    begins = np.cumsum([0, *map(len, words)])
-    counts = [len(ws) for ws in words]
-    known_of = np.repeat(np.arange(len(words)), [len(k) for k in known])
-    known = np.concatenate([*known, np.zeros(0, dtype=np.int64)])
+    names, text, begins = _flat(words)
+    contracted, start, end, of, _, _ = _short_symbols(names, text)
+    long = [(t, _spans(s - begins[t], e - begins[t])) for _, s, e, t in _long_symbols(contracted, start, end, of)]
+    long_of, long = (np.concatenate(x) for x in zip(*long, strict=True))
+    known_of = np.repeat(np.arange(len(words)), known.value_lengths().fill_null(0).to_numpy())
+    known = known.flatten().to_numpy()
     low, high = known >> 32, known & 0xFFFFFFFF
     short = high - low < WINDOW
 
-    ours = pd.MultiIndex.from_arrays([text[check > 0], span[check > 0]])
     firsts = pd.MultiIndex.from_arrays([known_of[~short], known[~short]])
-    repeat = ~ours.isin(firsts)
-    again, repeats = text[check > 0][repeat], span[check > 0][repeat]
+    repeat = ~pd.MultiIndex.from_arrays([long_of, long]).isin(firsts)
+    again, repeats = long_of[repeat], long[repeat]
 
     # Windows around a unique symbol, and those inside a repeat, are settled.
-    change = np.zeros(begins[-1] + 1, dtype=np.int64)
+    change = np.zeros(len(text) + 1, dtype=np.int64)
     at = begins[known_of[short]]
     np.add.at(change, at + np.maximum(high[short] - WINDOW, 0), 1)
     np.add.at(change, at + low[short] + 1, -1)
     np.add.at(change, begins[again] + (repeats >> 32), 1)
     np.add.at(change, begins[again] + (repeats & 0xFFFFFFFF) - WINDOW + 1, -1)
-    left = np.concatenate([np.arange(n, 0, -1) for n in counts] or [np.zeros(0, dtype=np.int64)])
+    left = begins[text + 1] - np.arange(len(text))
     places = np.flatnonzero((np.cumsum(change)[:-1] == 0) & (left >= WINDOW))
 
-    names = _word_names([w for ws in words for w in ws])
     named = []
     for lane in names:
         *_, (size, block) = _blocks(lane)
         named.append(_joined(block[places], block[places + WINDOW - size]))
-    of = np.repeat(np.arange(len(words)), counts)[places]
-    start = places - begins[of]
-    return (np.concatenate([of, again]), np.concatenate([named[0], np.zeros(len(again), np.uint64)]),
+    start = places - begins[text[places]]
+    return (np.concatenate([text[places], again]), np.concatenate([named[0], np.zeros(len(again), np.uint64)]),
             np.concatenate([named[1] | np.uint64(1), np.zeros(len(again), np.uint64)]),
             np.concatenate([_spans(start, start + WINDOW), repeats]))
 
 
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same places in as few spans as possible."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    first = np.append(True, starts[1:] > ends[:-1])[:len(starts)]
+    return starts[first], ends[_shifted(first, -1, True)]
+
+
+@F.pandas_udf(BinaryType())
+def _packed(text: pd.Series) -> pd.Series:
+    """Texts in less space, for the shuffle."""
+    return text.map(lambda t: compress((t or "").encode(), 1))
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _repeated(open_windows: pd.Series, originals: pd.Series, repeats: pd.Series) -> pd.Series:
+    """Spans of the windows that are not originals, and of repeated symbols, without overlaps."""
+    found = []
+    for windows, firsts, spans in zip(open_windows, originals, repeats, strict=True):
+        spans = np.concatenate([np.setdiff1d(windows, firsts), spans]).astype(np.int64)
+        found.append(_spans(*_merged(spans >> 32, spans & 0xFFFFFFFF)))
+    return pd.Series(found)
+
+
 def _per_text(docs: DataFrame, kind: str, make: Callable) -> DataFrame:
-    """Rows (doc, *kind) that ``make`` finds in blocks of texts; ``docs`` has doc, text and what else it needs."""
-    schema = docs.sparkSession.createDataFrame([], f"doc {docs.schema['doc'].dataType.simpleString()}, {kind}").schema
+    """Rows (id, tie, *kind) that ``make`` finds in blocks of texts; ``docs`` has id, tie, text and what else it needs."""
+    schema = docs.sparkSession.createDataFrame([], f"id long, tie int, {kind}").schema
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,12 +239,12 @@ def _per_text(docs: DataFrame, kind: str, make: Callable) -> DataFrame:
             while first < batch.num_rows:
                 words, total = [], 0
                 while first + len(words) < batch.num_rows and len(words) < ROWS_AT_A_TIME and total < WORDS_AT_A_TIME:
-                    text = batch.column(1)[first + len(words)].as_py() or ""
-                    words.append(text.encode().split())
+                    text = batch.column(2)[first + len(words)].as_py() or ""
+                    words.append((text.encode() if isinstance(text, str) else decompress(text)).split())
                     total += len(words[-1])
                 part = batch.slice(first, len(words))
-                of, *columns = make(words, *[c for c in part.columns[2:]])
-                found = [part.column(0).take(pa.array(of)), *columns]
+                of, *columns = make(words, *part.columns[3:])
+                found = [part.column(0).take(pa.array(of)), part.column(1).take(pa.array(of)), *columns]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c.view(np.int64)) if isinstance(c, np.ndarray) else c for c in found], schema=arrow)
                 first += len(words)
@@ -224,23 +252,28 @@ def _per_text(docs: DataFrame, kind: str, make: Callable) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _known_windows(words: list[list[bytes]], known: pa.Array) -> tuple[np.ndarray, ...]:
-    return _open_windows(words, [np.array(k or [], dtype=np.int64) for k in known.to_pylist()])
-
-
-def _without(words: list[list[bytes]], removed: pa.Array) -> tuple:
+def _without(words: list[list[bytes]], removed: pa.Array, doc_id: pa.Array) -> tuple:
     """Word counts and what is left of each text."""
     kept, gone = [], []
     for ws, spans in zip(words, removed.to_pylist(), strict=True):
-        change = np.zeros(len(ws) + 1, dtype=np.int64)
-        spans = np.array(spans or [], dtype=np.int64)
-        np.add.at(change, spans >> 32, 1)
-        np.add.at(change, spans & 0xFFFFFFFF, -1)
-        stays = np.cumsum(change)[:-1] == 0
-        gone.append(len(ws) - int(stays.sum()))
-        kept.append(b" ".join([w for w, s in zip(ws, stays, strict=True) if s]) if gone[-1] else b" ".join(ws))
-    return (np.arange(len(words)), np.array([len(ws) for ws in words], dtype=np.int64), np.array(gone, dtype=np.int64),
-            pa.array(kept, pa.binary()).cast(pa.string()))
+        left = []
+        last = 0
+        for span in spans or []:
+            left += ws[last:span >> 32]
+            last = span & 0xFFFFFFFF
+        left += ws[last:]
+        gone.append(len(ws) - len(left))
+        kept.append(b" ".join(left))
+    return (np.arange(len(words)), doc_id, np.array([len(ws) for ws in words], dtype=np.int64),
+            np.array(gone, dtype=np.int64), pa.array(kept, pa.binary()).cast(pa.string()))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents as (id, tie, text, doc_id); ``tie`` tells texts apart that share an id and is 0 for all others."""
+    docs = docs.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("id"), "text", F.col("doc_id").cast("long"))
+    shared = cut_lineage(docs.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared")))
+    return join_small(docs, shared, "id", "left").select(
+        "id", F.when(F.col("shared"), F.hash("text")).otherwise(0).alias("tie"), "text", "doc_id")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -254,24 +287,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     without an id come first, different texts with one id go by their hash,
     and repeated rows count as one document, so they get equal results.
     """
-    docs = docs.select("doc_id", "text", F.struct("doc_id", F.hash("text").alias("tie")).alias("doc"))
-    texts = docs.select("doc", "text")
-    place = F.min(F.struct("doc", "span")).alias("first")
+    docs = _keyed(docs)
+    symbols = "name long, check long, span long"
+    place = F.min(F.struct("id", "tie", "span")).alias("first")
 
-    named = _per_text(texts, "name long, check long, span long", _symbols)
+    named = _per_text(docs.select("id", "tie", "text"), symbols, _symbols)
     # A short symbol found twice, or a long one that is not the first, tells nothing here.
     firsts = named.groupBy("name", "check").agg(place, F.count("*").alias("n")).where("check <> 0 OR n = 1")
-    known = firsts.select("first.*").groupBy("doc").agg(F.collect_list("span").alias("known"))
-    found = _per_text(texts.join(known, "doc", "left"), "name long, check long, span long", _known_windows).persist()
-
-    windows = found.where("check <> 0")
-    originals = windows.groupBy("name", "check").agg(place).select("first.*")
-    repeats = windows.select("doc", "span").join(originals, ["doc", "span"], "left_anti").unionByName(
-        found.where("check = 0").select("doc", "span"))
-    removed = cut_lineage(repeats.distinct().groupBy("doc").agg(F.collect_list("span").alias("removed")))
+    known = firsts.select("first.*").groupBy("id", "tie").agg(F.collect_list("span").alias("known"))
+    packed = docs.select("id", "tie", _packed("text").alias("text"))
+    found = _per_text(packed.join(known, ["id", "tie"], "left"), symbols, _open_windows).persist()
+
+    originals = found.where("check <> 0").groupBy("name", "check").agg(place).select("first.*", F.lit(1).alias("kind"))
+    every = found.select("id", "tie", "span", F.when(F.col("check") == 0, 2).otherwise(0).alias("kind")).unionByName(originals)
+    of_kind = [F.collect_list(F.when(F.col("kind") == k, F.col("span"))) for k in range(3)]
+    removed = cut_lineage(every.groupBy("id", "tie").agg(*[c.alias(f"spans_{k}") for k, c in enumerate(of_kind)]).select(
+        "id", "tie", _repeated("spans_0", "spans_1", "spans_2").alias("removed")).where("size(removed) > 0"))
     found.unpersist()
-    if (removed.agg(F.sum(F.size("removed") + 1)).first()[0] or 0) <= BROADCAST_ROWS:
+    if (removed.agg(F.sum(F.size("removed") + 2)).first()[0] or 0) <= BROADCAST_ROWS:
         removed = F.broadcast(removed)
-    whole = texts.join(removed, "doc", "left")
-    return _per_text(whole, "n_words long, n_removed long, kept string", _without).select(
-        "doc.doc_id", "n_words", "n_removed", "kept")
+    whole = docs.join(removed, ["id", "tie"], "left").select("id", "tie", "text", "removed", "doc_id")
+    return _per_text(whole, "doc_id long, n_words long, n_removed long, kept string", _without).drop("id", "tie")
