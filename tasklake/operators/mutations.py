@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tasklake.functions.text import derived_uuid, is_blank, unicode_trim
 from tasklake.operators.ranking import number_within_groups, running_last
 from tasklake.operators.requests import calls, first_failure, uuid_of, with_known_caller
-from tasklake.operators.sequential import first_wins, key_index, resolve_in_order
+from tasklake.operators.sequential import first_wins, resolve_in_order
 from tasklake.operators.tasks import live
 from tasklake.operators.tags import accepted_replacements
 from tasklake.session import cut_lineage
@@ -54,12 +54,7 @@ def _user_account_invalid() -> Column:
     return bad | ~email_ok("email")
 
 
-def _username_key(v):
-    return v("username")
-
-
-def _email_key(v):
-    return v("email")
+ACCOUNT_KEYS = [("username",), ("email",)]
 
 
 # Users ----------------------------------------------------------------------
@@ -68,19 +63,9 @@ def insert_users(api_requests: DataFrame, users: DataFrame):
     """Sign-ups: (new users table, outcomes).  Username and email stay unique."""
     reqs = calls(api_requests, "insert_user")
     reqs = reqs.withColumn("outcome", F.when(_user_account_invalid(), F.lit("invalid")))
-    valid = reqs.where(F.col("outcome").isNull()).withColumn("eid", F.concat(F.lit("new:"),
-                                                                             F.col("seq")))
-    keys = [_username_key, _email_key]
-    proposals = valid.select("seq", "eid", "received_at", F.col("username").alias("p_username"),
-                             F.col("email").alias("p_email"))
-    wanted = key_index(proposals.select("eid", F.col("p_username").alias("username"),
-                                        F.col("p_email").alias("email")), "eid", keys)
-    index = key_index(users.select("id", "username", "email"), "id", keys).join(
-        wanted.select("_key"), "_key", "left_semi")
-    entities = valid.select("eid", F.lit(None).cast("string").alias("username"),
-                            F.lit(None).cast("string").alias("email"))
-    decided, _ = resolve_in_order(proposals, entities, index, ["username", "email"], keys,
-                                  lambda p, c: {"username": p("username"), "email": p("email")})
+    valid = reqs.where(F.col("outcome").isNull()).withColumn("eid", F.concat(F.lit("new:"), F.col("seq")))
+    decided, _ = resolve_in_order(valid, users.select(F.col("id").alias("eid"), "username", "email"),
+                                  ["username", "email"], ACCOUNT_KEYS)
     out = reqs.join(decided.select("seq", F.col("outcome").alias("_o")), "seq", "left")
     out = out.withColumn("outcome", F.coalesce("outcome", "_o"))
     added = out.where(F.col("outcome") == "ok").select(
@@ -99,28 +84,15 @@ def update_users(api_requests: DataFrame, users: DataFrame):
     reqs = reqs.withColumn("outcome", first_failure([
         (F.col("_uid").isNull() | _user_account_invalid(), "invalid"),
         (F.col("_known").isNull(), "not_found")], default=None))
-    pend = reqs.where(F.col("outcome").isNull())
-    keys = [_username_key, _email_key]
-    proposals = pend.select("seq", F.col("_uid").alias("eid"), "received_at",
-                            F.col("username").alias("p_username"),
-                            F.col("email").alias("p_email"),
-                            F.col("password").alias("p_password"))
-    targets = pend.select(F.col("_uid").alias("_t")).distinct()
-    entities = users.join(targets, F.col("id") == F.col("_t"), "left_semi").select(
-        F.col("id").alias("eid"), "username", "email", "password")
-    wanted = key_index(proposals.select("eid", F.col("p_username").alias("username"),
-                                        F.col("p_email").alias("email")), "eid", keys)
-    index = key_index(users.select("id", "username", "email"), "id", keys).join(
-        wanted.select("_key"), "_key", "left_semi")
-    decided, state = resolve_in_order(
-        proposals, entities, index, ["username", "email", "password"], keys,
-        lambda p, c: {"username": p("username"), "email": p("email"), "password": p("password")})
+    values = ["username", "email", "password"]
+    decided, changed = resolve_in_order(reqs.where(F.col("outcome").isNull()).withColumnRenamed("_uid", "eid"),
+                                        users.select(F.col("id").alias("eid"), *values), values, ACCOUNT_KEYS)
     out = reqs.join(decided.select("seq", F.col("outcome").alias("_o"), F.col("eid").alias("_id"),
                                    F.col("username").alias("_un"), F.col("email").alias("_em")),
                     "seq", "left")
     out = out.withColumn("outcome", F.coalesce("outcome", "_o"))
     ok = F.col("outcome") == "ok"
-    changed = state.where(F.col("changed_at").isNotNull()).select(
+    changed = changed.select(
         F.col("eid").alias("_e"), F.col("username").alias("_n_username"),
         F.col("email").alias("_n_email"), F.col("password").alias("_n_password"), "changed_at")
     new_users = _apply(users, changed, "id", "_e", {
@@ -409,10 +381,6 @@ def insert_tags(api_requests: DataFrame, users: DataFrame, tags: DataFrame):
     return {"tags": tags.unionByName(added)}, out
 
 
-def _tag_key(v):
-    return F.concat_ws("\u0001", v("user_id"), v("name"))
-
-
 def patch_tags(api_requests: DataFrame, users: DataFrame, tags: DataFrame):
     """Rename or recolour live tags in seq order: (new tags table, outcomes)."""
     reqs = with_known_caller(calls(api_requests, "patch_tag"), users).withColumn(
@@ -423,28 +391,19 @@ def patch_tags(api_requests: DataFrame, users: DataFrame, tags: DataFrame):
     reqs = reqs.withColumn("outcome", first_failure([
         (~F.col("known"), "unknown_user"), (F.col("_gid").isNull(), "invalid"),
         (F.col("_lg").isNull(), "not_found")], default=None))
-    pend = reqs.where(F.col("outcome").isNull())
-    proposals = pend.select("seq", F.col("_gid").alias("eid"), "received_at",
-                            F.lit(None).cast("string").alias("p_user_id"),
-                            F.when(~is_blank("name"), stored_tag_name(F.col("name"))).alias("p_name"),
-                            F.when(~is_blank("color"), unicode_trim(F.col("color"))).alias("p_color"))
-    targets = pend.select(F.col("_gid").alias("_t")).distinct()
-    entities = (tags.join(targets, F.col("id") == F.col("_t"), "left_semi")
-                .select(F.col("id").alias("eid"), "user_id", "name", "color").distinct())
-    owners = pend.select(F.col("user_id").alias("_o")).distinct()
-    index = key_index(tags.join(owners, F.col("user_id") == F.col("_o"), "left_semi")
-                      .select("id", "user_id", "name"), "id", [_tag_key])
-    decided, state = resolve_in_order(
-        proposals, entities, index, ["user_id", "name", "color"], [_tag_key],
-        lambda p, c: {"user_id": c("user_id"), "name": F.coalesce(p("name"), c("name")),
-                      "color": F.coalesce(p("color"), c("color"))},
-        reject=lambda r: (F.length(r("name")) > MAX_LEN["name"])
-        | (F.length(r("color")) > MAX_LEN["color"]))
+    proposals = reqs.where(F.col("outcome").isNull()).select(
+        "seq", F.col("_gid").alias("eid"), "received_at", "user_id",
+        F.when(~is_blank("name"), stored_tag_name(F.col("name"))).alias("name"),
+        F.when(~is_blank("color"), unicode_trim(F.col("color"))).alias("color"))
+    values = ["user_id", "name", "color"]
+    decided, changed = resolve_in_order(
+        proposals, tags.select(F.col("id").alias("eid"), *values), values, [("user_id", "name")],
+        limits={c: MAX_LEN[c] for c in ("name", "color")})
     out = reqs.join(decided.select("seq", F.col("outcome").alias("_o"), F.col("eid").alias("_id"),
                                    F.col("name").alias("_nm"), F.col("color").alias("_co")),
                     "seq", "left").withColumn("outcome", F.coalesce("outcome", "_o"))
     ok = F.col("outcome") == "ok"
-    changed = state.where(F.col("changed_at").isNotNull()).select(
+    changed = changed.select(
         F.col("eid").alias("_e"), F.col("name").alias("_n_name"), F.col("color").alias("_n_color"),
         "changed_at")
     new_tags = _apply(tags, changed, "id", "_e", {"name": F.col("_n_name"),
@@ -588,11 +547,6 @@ def replace_task_tags(api_requests: DataFrame, users: DataFrame, tasks: DataFram
 
 # Reminders ------------------------------------------------------------------
 
-def _slot_key(v):
-    return F.concat_ws("\u0001", v("task_id"), v("user_id"), v("type"),
-                       F.date_format(v("remind_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
-
-
 def insert_reminders(api_requests: DataFrame, users: DataFrame, tasks: DataFrame,
                      reminders: DataFrame):
     """Schedule reminders on live tasks: (new reminders table, outcomes)."""
@@ -639,25 +593,14 @@ def patch_reminders(api_requests: DataFrame, users: DataFrame, tasks: DataFrame,
         (F.col("_vr").isNull(), "not_found"),
         (F.col("remind_at").isNotNull() & (F.col("remind_at") < F.col("received_at")), "invalid")],
         default=None))
-    pend = reqs.where(F.col("outcome").isNull())
-    proposals = pend.select("seq", F.col("_rid").alias("eid"), "received_at",
-                            F.lit(None).cast("string").alias("p_task_id"),
-                            F.lit(None).cast("string").alias("p_user_id"),
-                            F.when(~is_blank("type"), F.col("type")).alias("p_type"),
-                            F.col("remind_at").alias("p_remind_at"))
-    targets = pend.select(F.col("_rid").alias("_t")).distinct()
-    entities = (reminders.join(targets, F.col("id") == F.col("_t"), "left_semi")
-                .select(F.col("id").alias("eid"), "task_id", "user_id", "type", "remind_at"))
-    scope = entities.select(F.col("task_id").alias("_st"), F.col("user_id").alias("_su")).distinct()
-    index = key_index(reminders.join(scope, (F.col("task_id") == F.col("_st"))
-                                     & (F.col("user_id") == F.col("_su")), "left_semi")
-                      .select("id", "task_id", "user_id", "type", "remind_at"), "id", [_slot_key])
-    values = ["task_id", "user_id", "type", "remind_at"]
-    decided, state = resolve_in_order(
-        proposals, entities, index, values, [_slot_key],
-        lambda p, c: {"task_id": c("task_id"), "user_id": c("user_id"),
-                      "type": F.coalesce(p("type"), c("type")),
-                      "remind_at": F.coalesce(p("remind_at"), c("remind_at"))})
+    none = F.lit(None).cast("string")
+    proposals = reqs.where(F.col("outcome").isNull()).select(
+        "seq", F.col("_rid").alias("eid"), "received_at", none.alias("task_id"), none.alias("user_id"),
+        F.when(~is_blank("type"), F.col("type")).alias("type"), "remind_at")
+    slot = ["task_id", "user_id", "type", "remind_at"]
+    # Half a slot may be named only, so reminders of one task are judged together.
+    decided, changed = resolve_in_order(proposals, reminders.select(F.col("id").alias("eid"), *slot), slot,
+                                        [tuple(slot)], meet=[("task_id", "user_id")])
     info = reminders.select(F.col("id").alias("_iid"), F.col("status").alias("_ist"),
                             F.col("attempts").alias("_iat"))
     out = (reqs.join(decided.select("seq", F.col("outcome").alias("_o"), F.col("eid").alias("_id"),
@@ -666,7 +609,7 @@ def patch_reminders(api_requests: DataFrame, users: DataFrame, tasks: DataFrame,
            .withColumn("outcome", F.coalesce("outcome", "_o"))
            .join(info, F.col("_id") == F.col("_iid"), "left"))
     ok = F.col("outcome") == "ok"
-    changed = state.where(F.col("changed_at").isNotNull()).select(
+    changed = changed.select(
         F.col("eid").alias("_e"), F.col("type").alias("_n_type"),
         F.col("remind_at").alias("_n_remind_at"), "changed_at")
     new_reminders = _apply(reminders, changed, "id", "_e", {

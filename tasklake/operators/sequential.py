@@ -1,178 +1,126 @@
-"""Applying keyed updates in request order, as a sequence of set-based rounds.
+"""Applying keyed updates in request order, one ordered pass per group of requests.
 
 Some calls change values that must stay unique (a username, a tag name per
 owner, a reminder slot).  Applied one at a time, a request's outcome depends
-on the requests before it that touch the same entity or the same key value.
-This module reproduces that order without a loop over requests:
-
-* every pending request *touches* a set of keys: its target entity, the
-  target's current key values and the key values it would produce;
-* a request is *ready* when no earlier pending request touches any of its
-  keys; ready requests share no key, so deciding them together gives the
-  same result as deciding them one by one;
-* a ready request conflicts when another entity currently holds one of its
-  resulting key values; otherwise it applies (or is rejected by a final
-  check) and its entity's values move on;
-* the next request of an entity conflicts at once, ready or not, when no
-  earlier pending request targets the entity that holds the wanted value,
-  because nothing can free that value in time.  However many sign-ups compete
-  for one name, they settle in two rounds.
-
-Each round is a few aggregations and joins over the pending requests and the
-entities they touch, and the earliest pending request is always ready, so the
-rounds end.  The number of rounds is the length of the longest chain of
-requests linked through shared keys; independent requests, however many,
-settle in the first round.  Changes of one entity still take a round each.
-Between rounds the working frames are
-checkpointed to the session's checkpoint folder, so lineage stays short and a
-lost executor recomputes one round at most.
+on the requests before it that touch the same row or the same key value.
+
+Requests that share a row or a key, directly or over others, form a group;
+different groups cannot affect each other.  Spark finds the groups, brings
+each one together in ``seq`` order behind the rows that hold its keys, and a
+fold decides its requests one by one.  Thousands of changes of one row are one
+group and one pass.  The fold streams: a task holds the current values and
+keys of one group, never its requests.
 """
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tasklake.operators.groups import components
 from tasklake.session import cut_lineage
 
-LOG = logging.getLogger(__name__)
-
-KeyFn = Callable[[Callable[[str], Column]], Column]
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    return cut_lineage(df)
-
-
-def _explode_keys(df: DataFrame, key_exprs: list[Column], cols: list[str]) -> DataFrame:
-    arr = F.array_compact(F.array(*key_exprs))
-    return df.select(*cols, F.explode(arr).alias("_key"))
-
-
-def resolve_in_order(requests: DataFrame, entities: DataFrame, index: DataFrame,
-                     values: list[str], keys: list[KeyFn],
-                     resolve: Callable[[Callable[[str], Column], Callable[[str], Column]], dict],
-                     reject: Callable[[Callable[[str], Column]], Column] | None = None,
-                     max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+Key = tuple[str, ...]
+
+
+def _nodes(keys: list[Key]) -> Column:
+    """One text per key whose values are all present."""
+    texts = []
+    for number, key in enumerate(keys):
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        texts.append(F.when(present, F.concat_ws("\u0001", F.lit(f"k{number}"), *[F.col(c).cast("string") for c in key])))
+    return F.array_compact(F.array(*texts))
+
+
+def _row() -> Column:
+    return F.concat(F.lit("row\u0001"), "eid")
+
+
+def _fold(rows: Iterator[tuple], values: list[str], keys: list[Key], limits: dict[str, int]) -> Iterator[tuple]:
+    """Decide the requests among ``rows`` (root, seq, eid, received_at, *values); rows without seq are stored ones."""
+    places = [[values.index(c) for c in key] for key in keys]
+
+    def keys_of(row):
+        found = [(number, *[row[i] for i in key]) for number, key in enumerate(places)]
+        return [key for key in found if None not in key]
+
+    for _, items in groupby(rows, key=lambda r: r[0]):
+        current, holders = {}, defaultdict(set)
+        for _, seq, eid, received_at, *given in items:
+            old = current.get(eid, [None] * len(values))
+            new = [o if g is None else g for o, g in zip(old, given, strict=True)]
+            if seq is not None:
+                outcome = "ok"
+                if any(holders[key] - {eid} for key in keys_of(new)):
+                    outcome = "conflict"
+                elif any(len(new[values.index(c)] or "") > most for c, most in limits.items()):
+                    outcome = "invalid"
+                yield seq, eid, outcome, received_at, *new
+                if outcome != "ok":
+                    continue
+            for key in keys_of(old):
+                holders[key].discard(eid)
+            for key in keys_of(new):
+                holders[key].add(eid)
+            current[eid] = new
+
+
+def resolve_in_order(requests: DataFrame, stored: DataFrame, values: list[str], keys: list[Key],
+                     meet: list[Key] | None = None, limits: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide ``requests`` in ``seq`` order against unique keys.
 
-    ``requests``: seq, eid, received_at and one ``p_<value>`` column per value.
-    ``entities``: eid and the values, one row per target entity (values NULL
-    for entities the requests create).
-    ``index``: (_key, eid) for every entity holding a key value initially;
-    entities in ``entities`` are looked up there too but their live values
-    take precedence.
-    ``keys``: functions building a key text from a value getter; NULL means
-    no key.
-    ``resolve(p, c)``: new values from the proposal getter ``p`` and the
-    current-value getter ``c``.
-    ``reject(r)``: optional final check on the resulting values; true means
-    the request is ``invalid`` (checked after the conflict test).
-
-    Returns (decisions, final entities): decisions hold seq, eid, outcome
+    ``requests``: seq, eid (the row to change or create), received_at and the
+    new ``values``, where NULL keeps the old value.
+    ``stored``: eid and values of the rows that are changed or may hold a key.
+    ``keys``: values that must be unique together; NULL is never taken.
+    ``meet``: values that rows with one key always share, if the requests do
+    not name whole keys; by default the keys themselves.
+    ``limits``: greatest lengths; a longer result is ``invalid``, which is
+    checked after the keys.
+
+    Returns (decisions, changed rows): decisions hold seq, eid, outcome
     (``ok``, ``conflict`` or ``invalid``) and the values after the request;
-    final entities hold eid, the values and ``changed_at`` (arrival of the
-    last ok request, NULL when unchanged).
+    changed rows hold eid, their last values and ``changed_at``, the arrival
+    of the last ok request.
     """
     spark = requests.sparkSession
-    if requests.isEmpty():
-        empty = spark.createDataFrame([], "seq bigint, eid string, outcome string")
-        for v in values:
-            empty = empty.withColumn(v, F.lit(None).cast(entities.schema[v].dataType))
-        state = entities.select("eid", *values).withColumn("changed_at",
-                                                           F.lit(None).cast("timestamp"))
-        return empty, state
-    state = _cut(entities.select("eid", *values).withColumn("changed_at",
-                                                           F.lit(None).cast("timestamp")))
-    target_ids = state.select(F.col("eid").alias("_teid"))
-    base_index = _cut(index.join(target_ids, F.col("eid") == F.col("_teid"), "left_anti"))
-    pending = _cut(requests)
-    decided_parts = []
-    rounds = 0
-    while True:
-        if pending.isEmpty():
-            break
-        rounds += 1
-        LOG.info("round %d starts at %.3f", rounds, time.time())
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError("request chains longer than max_rounds")
-        cur = pending.join(state.select("eid", *[F.col(v).alias(f"c_{v}") for v in values]),
-                           "eid", "left")
-
-        def p(v):
-            return F.col(f"p_{v}")
-
-        def c(v):
-            return F.col(f"c_{v}")
-
-        res = resolve(p, c)
-        cur = cur.withColumns({f"r_{v}": res[v] for v in values})
-
-        def r(v):
-            return F.col(f"r_{v}")
-
-        touched = [F.concat(F.lit("e:"), F.col("eid"))]
-        touched += [F.concat(F.lit(f"k{i}:"), k(c)) for i, k in enumerate(keys)]
-        touched += [F.concat(F.lit(f"k{i}:"), k(r)) for i, k in enumerate(keys)]
-        tk = _explode_keys(cur, touched, ["seq"])
-        first = tk.groupBy("_key").agg(F.min("seq").alias("_first"))
-        ready_seq = (tk.join(first, "_key").groupBy("seq")
-                     .agg(F.bool_and(F.col("seq") == F.col("_first")).alias("_ready"))
-                     .where("_ready").select("seq"))
-        next_of = pending.groupBy(F.col("eid").alias("_target")).agg(F.min("seq").alias("_next"))
-        foremost = cur.join(next_of, (F.col("eid") == F.col("_target")) & (F.col("seq") == F.col("_next")), "left_semi")
-        # Who holds each key now: untouched entities from the initial index,
-        # target entities from their live values.
-        live_keys = _explode_keys(
-            state, [F.concat(F.lit(f"k{i}:"), k(lambda v: F.col(v))) for i, k in enumerate(keys)],
-            ["eid"])
-        holders = base_index.unionByName(live_keys)
-        wanted = _explode_keys(foremost, [F.concat(F.lit(f"k{i}:"), k(r)) for i, k in enumerate(keys)],
-                               ["seq", "eid"])
-        clash = (wanted.join(holders.withColumnRenamed("eid", "_holder"), "_key")
-                 .where(F.col("_holder") != F.col("eid"))
-                 .join(next_of, F.col("_holder") == F.col("_target"), "left")
-                 .where(F.col("_next").isNull() | (F.col("_next") > F.col("seq"))).select("seq").distinct())
-        flagged = (cur.join(ready_seq.withColumn("_ready", F.lit(True)), "seq", "left")
-                   .join(clash.withColumn("_clash", F.lit(True)), "seq", "left")
-                   .where(F.col("_ready").isNotNull() | F.col("_clash").isNotNull()))
-        outcome = F.when(F.col("_clash").isNotNull(), F.lit("conflict"))
-        if reject is not None:
-            outcome = outcome.when(F.coalesce(reject(r), F.lit(False)), F.lit("invalid"))
-        flagged = flagged.withColumn("outcome", outcome.otherwise(F.lit("ok")))
-        decisions = _cut(flagged.select("seq", "eid", "outcome", "received_at",
-                                        *[F.col(f"r_{v}").alias(v) for v in values]))
-        decided_parts.append(decisions)
-        applied = decisions.where(F.col("outcome") == "ok").select(
-            F.col("eid").alias("_aeid"), F.col("received_at").alias("_at"),
-            *[F.col(v).alias(f"_n_{v}") for v in values])
-        state = state.join(applied, F.col("eid") == F.col("_aeid"), "left").select(
-            "eid", *[F.when(F.col("_aeid").isNotNull(), F.col(f"_n_{v}")).otherwise(F.col(v)).alias(v)
-                     for v in values],
-            F.coalesce(F.col("_at"), F.col("changed_at")).alias("changed_at"))
-        state = _cut(state)
-        pending = _cut(pending.join(decisions.select("seq"), "seq", "left_anti"))
-    if decided_parts:
-        decided = decided_parts[0]
-        for d in decided_parts[1:]:
-            decided = decided.unionByName(d)
-    else:
-        decided = spark.createDataFrame(
-            [], "seq bigint, eid string, outcome string, received_at timestamp")
-        for v in values:
-            decided = decided.withColumn(v, F.lit(None).cast(entities.schema[v].dataType))
-    return decided.drop("received_at"), state
-
-
-def key_index(df: DataFrame, eid: str, keys: list[KeyFn]) -> DataFrame:
-    """(_key, eid) for every key value held by a row of ``df``."""
-    exprs = [F.concat(F.lit(f"k{i}:"), k(lambda v: F.col(v))) for i, k in enumerate(keys)]
-    return _explode_keys(df.withColumnRenamed(eid, "eid") if eid != "eid" else df, exprs,
-                         ["eid"]).distinct()
+    requests = cut_lineage(requests.select("seq", "eid", "received_at", *values))
+    of_row = _nodes(meet or keys)
+    targets = stored.join(requests.select("eid").distinct(), "eid", "left_semi")
+    links = requests.select("eid", *values).unionByName(targets.select("eid", *values)).select(
+        _row().alias("a"), F.explode(of_row).alias("b"))
+    groups = cut_lineage(components(links))
+
+    # A stored row counts wherever it holds a key, and a row to change also in the group of its requests.
+    places = stored.select("eid", *values, F.explode(F.array_append(of_row, _row())).alias("node"))
+    held = places.join(groups, "node").select("root", "eid", *values).distinct()
+    lone = targets.select(_row().alias("node"), "eid", *values).join(groups, "node", "left_anti").withColumnRenamed("node", "root")
+    asked = requests.withColumn("node", _row()).join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = held.unionByName(lone).unionByName(asked.drop("node"), allowMissingColumns=True)
+
+    schema = requests.select("seq", "eid", F.lit("").alias("outcome"), "received_at", *values).schema
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        decided = _fold(given, values, keys, limits or {})
+        while some := list(islice(decided, 10_000)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*some, strict=True), arrow, strict=True)], schema=arrow)
+
+    ordered = rows.select("root", "seq", "eid", "received_at", *values).repartition("root").sortWithinPartitions(
+        "root", F.col("seq").asc_nulls_first())
+    decided = cut_lineage(ordered.mapInArrow(run, schema))
+    last = F.max_by(F.struct(*values, F.col("received_at").alias("changed_at")), "seq").alias("last")
+    changed = decided.where("outcome = 'ok'").groupBy("eid").agg(last).select("eid", "last.*")
+    return decided.drop("received_at"), changed
 
 
 def first_wins(eligible: DataFrame, key_cols: list[str]) -> DataFrame:
