@@ -29,7 +29,7 @@ def _t(spark, folder, *names):
     return got[names[0]] if len(names) == 1 else [got[n] for n in names]
 
 
-def _persist(spark: SparkSession, job: str, tables: dict, result: DataFrame,
+def persist_result(spark: SparkSession, job: str, tables: dict, result: DataFrame,
              extra: dict | None = None) -> DataFrame:
     """Write ``result`` and the changed tables to a new location; read the result back."""
     loc = new_location(spark, job)
@@ -268,17 +268,17 @@ def oldest_due(spark, folder, now=NOW, k: int = rem.CLAIM_LIMIT):
 def claim_due(spark, folder, now=NOW, limit: int = rem.CLAIM_LIMIT):
     r, t = _t(spark, folder, "reminders", "tasks")
     table, claimed = rem.claim_due(r, t, now, limit)
-    return _persist(spark, "claim_due", {"reminders": table}, claimed)
+    return persist_result(spark, "claim_due", {"reminders": table}, claimed)
 
 
 def mark_sent(spark, folder):
     table, out = rem.mark_sent(*_t(spark, folder, "send_results", "reminders"))
-    return _persist(spark, "mark_sent", {"reminders": table}, out)
+    return persist_result(spark, "mark_sent", {"reminders": table}, out)
 
 
 def mark_failed(spark, folder):
     table, out = rem.mark_failed(*_t(spark, folder, "send_results", "reminders"))
-    return _persist(spark, "mark_failed", {"reminders": table}, out)
+    return persist_result(spark, "mark_failed", {"reminders": table}, out)
 
 
 def sendable_reminders(spark, folder):
@@ -393,17 +393,17 @@ def audit_integrity(spark, folder):
 
 def upgrade_legacy_tables(spark, folder):
     out = legacy.upgrade_legacy_tables(_t(spark, folder, "legacy_items"))
-    return _persist(spark, "upgrade_legacy_tables", {"tasks": out}, out)
+    return persist_result(spark, "upgrade_legacy_tables", {"tasks": out}, out)
 
 
 def upgrade_legacy_users(spark, folder):
     out = legacy.upgrade_legacy_users(_t(spark, folder, "legacy_users"))
-    return _persist(spark, "upgrade_legacy_users", {"users": out}, out)
+    return persist_result(spark, "upgrade_legacy_users", {"users": out}, out)
 
 
 def backfill_due_at(spark, folder, now=NOW):
     t = _t(spark, folder, "tasks")
-    return _persist(spark, "backfill_due_at", {"tasks": legacy.backfill_due_at(t, now)},
+    return persist_result(spark, "backfill_due_at", {"tasks": legacy.backfill_due_at(t, now)},
                     legacy.backfilled_due_dates(t, now))
 
 
@@ -412,7 +412,7 @@ def backfill_link_owner(spark, folder, strict: bool = False):
     tt, t, g = _t(spark, folder, "task_tags", "tasks", "tags")
     filled = legacy.backfill_link_owner(tt, t, g)
     report = legacy.link_owner_report(filled)
-    result = _persist(spark, "backfill_link_owner", {"task_tags": filled.drop("_was_null")}, report)
+    result = persist_result(spark, "backfill_link_owner", {"task_tags": filled.drop("_was_null")}, report)
     if strict:
         unresolved = result.where(F.col("user_id").isNull()).count()
         if unresolved:
@@ -432,7 +432,7 @@ def migrate_legacy_data(spark, folder, now=NOW, strict: bool = False):
     users = legacy.upgrade_legacy_users(lusers)
     links = legacy.backfill_link_owner(tt, t, g)
     report = legacy.migration_checks(upgraded, links, r, g)
-    result = _persist(spark, "migrate_legacy_data",
+    result = persist_result(spark, "migrate_legacy_data",
                       {"tasks": upgraded, "users": users, "task_tags": links.drop("_was_null")},
                       report)
     if strict:
@@ -444,7 +444,7 @@ def migrate_legacy_data(spark, folder, now=NOW, strict: bool = False):
 
 def _mutation(spark, job, result):
     tables, out = result
-    return _persist(spark, job, tables, out)
+    return persist_result(spark, job, tables, out)
 
 
 def insert_users(spark, folder):
@@ -547,7 +547,7 @@ def apply_change_requests(spark, folder):
     api = _t(spark, folder, "api_requests")
     store = read_store(spark, folder)
     tables, outcomes = apply_changes(api, store)
-    return _persist(spark, "apply_change_requests", tables, outcomes)
+    return persist_result(spark, "apply_change_requests", tables, outcomes)
 
 
 def classify_outcomes(spark, folder):
