@@ -80,7 +80,7 @@ def parse_instant(raw) -> tuple[Column, Column]:
     rfc = F.when(raw.rlike(_RFC3339),
                  F.try_to_timestamp(F.regexp_replace(raw, ",", ".")))
     date_only = raw.rlike(_DATE_ONLY)
-    day = F.when(date_only, F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")))
+    day = F.when(date_only, F.try_to_timestamp(F.concat(raw, F.lit("T00:00:00Z"))))
     return F.coalesce(rfc, day), date_only & day.isNotNull()
 
 

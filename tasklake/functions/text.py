@@ -98,23 +98,36 @@ def matches_search(title, description, term) -> Column:
     return term_matches(search_text(title, description), term)
 
 
+def utc_seconds(ts) -> Column:
+    """UTC time as yyyy-MM-ddTHH:mm:ss in every session time zone, fraction cut off."""
+    seconds = F.floor(F.unix_micros(col_(ts)) / 1_000_000)
+    of_day = F.pmod(seconds, F.lit(86_400))
+    parts = [F.lpad(F.floor(part).cast("string"), 2, "0") for part in (of_day / 3600, of_day % 3600 / 60, of_day % 60)]
+    day = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")).cast("string")
+    return F.concat(day, F.lit("T"), F.concat_ws(":", *parts))
+
+
+def _micros(ts) -> Column:
+    return F.lpad(F.pmod(F.unix_micros(col_(ts)), F.lit(1_000_000)).cast("string"), 6, "0")
+
+
 def rfc3339(ts) -> Column:
     """UTC RFC 3339 text ending in Z; the fraction only when non-zero.
 
     Trailing zeros of the fraction are dropped, as the service's encoder does.
     """
-    ts = col_(ts)
-    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    return F.when(ts.isNotNull(), F.concat(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
-        F.when(micros != 0, F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
-        F.lit("Z")))
+    fraction = F.regexp_replace(_micros(ts), "0+$", "")
+    return F.concat(utc_seconds(ts), F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(""), F.lit("Z"))
+
+
+def rfc3339_micros(ts) -> Column:
+    """UTC RFC 3339 text with all six digits of the fraction."""
+    return F.concat(utc_seconds(ts), F.lit("."), _micros(ts), F.lit("Z"))
 
 
 def rfc3339_seconds(ts) -> Column:
     """UTC time as yyyy-MM-ddTHH:mm:ssZ, fraction cut off."""
-    return F.date_format(col_(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.concat(utc_seconds(ts), F.lit("Z"))
 
 
 def split_id_list(c) -> Column:
@@ -123,7 +136,10 @@ def split_id_list(c) -> Column:
 
 
 def derived_uuid(*parts) -> Column:
-    """A deterministic UUID (version 8 layout) hashed from the given columns."""
+    """A deterministic UUID (version 8 layout) hashed from the given columns.
+
+    Pass times as numbers: their text depends on the session time zone.
+    """
     h = F.sha2(F.concat_ws("\u0001", *[col_(p).cast("string") for p in parts]), 256)
     variant = F.substring(F.lit("89ab"),
                           (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)

@@ -69,7 +69,7 @@ def insert_users(api_requests: DataFrame, users: DataFrame):
     out = reqs.join(decided.select("seq", F.col("outcome").alias("_o")), "seq", "left")
     out = out.withColumn("outcome", F.coalesce("outcome", "_o"))
     added = out.where(F.col("outcome") == "ok").select(
-        derived_uuid(F.lit("users"), F.col("seq"), F.col("received_at")).alias("id"),
+        derived_uuid(F.lit("users"), F.col("seq"), F.unix_micros("received_at")).alias("id"),
         "username", "email", "password", F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"))
     return ({"users": users.unionByName(added)},
@@ -164,7 +164,7 @@ def insert_tasks(api_requests: DataFrame, users: DataFrame, tasks: DataFrame):
     ok = F.col("outcome") == "ok"
     priority = F.coalesce(F.col("priority"), F.lit("medium"))
     added = reqs.where(ok).select(
-        derived_uuid(F.lit("tasks"), F.col("seq"), F.col("received_at")).alias("id"),
+        derived_uuid(F.lit("tasks"), F.col("seq"), F.unix_micros("received_at")).alias("id"),
         "user_id", "title", "description", F.lit("todo").alias("status"),
         priority.alias("priority"), "due_at", F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"),
@@ -373,7 +373,7 @@ def insert_tags(api_requests: DataFrame, users: DataFrame, tags: DataFrame):
                               .otherwise(F.lit("conflict"))))
     ok = F.col("outcome") == "ok"
     added = reqs.where(ok).select(
-        derived_uuid(F.lit("tags"), F.col("seq"), F.col("received_at")).alias("id"), "user_id",
+        derived_uuid(F.lit("tags"), F.col("seq"), F.unix_micros("received_at")).alias("id"), "user_id",
         F.col("_name").alias("name"), "color", F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"), F.lit(None).cast("timestamp").alias("deleted_at"))
     out = reqs.select("seq", "outcome", F.when(ok, F.col("_name")).alias("name"),
@@ -570,7 +570,7 @@ def insert_reminders(api_requests: DataFrame, users: DataFrame, tasks: DataFrame
     reqs = reqs.join(won, "seq", "left").withColumn(
         "outcome", F.coalesce("outcome", F.when(F.col("first"), F.lit("ok")).otherwise(F.lit("conflict"))))
     added = reqs.where(F.col("outcome") == "ok").select(
-        derived_uuid(F.lit("reminders"), F.col("seq"), F.col("received_at")).alias("id"),
+        derived_uuid(F.lit("reminders"), F.col("seq"), F.unix_micros("received_at")).alias("id"),
         F.col("_tid").alias("task_id"), "user_id", "type", F.lit("pending").alias("status"),
         "remind_at", F.lit(0).alias("attempts"), F.lit(None).cast("string").alias("last_attempt_error"),
         F.lit(None).cast("timestamp").alias("sent_at"), F.col("received_at").alias("created_at"),

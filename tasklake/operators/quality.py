@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasklake.functions.text import rfc3339_micros
 
 # Unique keys of the store: (table, key columns).
 KEY_RULES = [
@@ -27,7 +28,7 @@ NOT_NULL_RULES = [("tasks", "due_at", ["id"]), ("task_tags", "user_id", ["task_i
 def _as_text(df: DataFrame, c: str) -> Column:
     dtype = dict(df.dtypes)[c]
     if dtype == "timestamp":
-        return F.date_format(F.col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        return rfc3339_micros(c)
     return F.col(c).cast("string")
 
 

@@ -135,16 +135,17 @@ def batch_scope(calls: DataFrame, store: dict) -> tuple[dict, dict]:
 def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame]:
     """Apply every write call to the store: (new tables, seq/kind/outcome rows).
 
-    Only the rows the batch can touch go through the eighteen steps (each
-    step's changed table is checkpointed); the untouched rows are added back
-    once at the end.
+    Only the rows the batch can touch go through the steps, one for each kind
+    that occurs (each step's changed table is checkpointed); the untouched rows
+    are added back once at the end.
     """
     api = cut_lineage(api_requests.where(F.col("kind").isin(*WRITE_ORDER))
                       .dropDuplicates(["seq"]))
     touched, untouched = batch_scope(api, store)
     state = {name: cut_lineage(df) for name, df in touched.items()}
-    outcomes = []
-    for kind in WRITE_ORDER:
+    present = {r["kind"] for r in api.select("kind").distinct().collect()}  # no more than the kinds listed above
+    outcomes = [api.limit(0).select("seq", "kind", F.lit("").alias("outcome"))]
+    for kind in (k for k in WRITE_ORDER if k in present):
         changed, out = _step(kind, api, state)
         for name, df in changed.items():
             state[name] = cut_lineage(df)

@@ -407,8 +407,8 @@ def backfill_due_at(spark, folder, now=NOW):
                     legacy.backfilled_due_dates(t, now))
 
 
-def backfill_link_owner(spark, folder, strict: bool = False):
-    """Fill link owners; with ``strict`` the job fails after writing if links stay ownerless."""
+def backfill_link_owner(spark, folder, strict: bool = True):
+    """Fill link owners; unless ``strict`` is off, fail after writing if links stay ownerless."""
     tt, t, g = _t(spark, folder, "task_tags", "tasks", "tags")
     filled = legacy.backfill_link_owner(tt, t, g)
     report = legacy.link_owner_report(filled)
@@ -420,11 +420,16 @@ def backfill_link_owner(spark, folder, strict: bool = False):
     return result
 
 
-def migrate_legacy_data(spark, folder, now=NOW, strict: bool = False):
+def report_link_owners(spark, folder):
+    """Fill link owners and return those links, also when some stay ownerless."""
+    return backfill_link_owner(spark, folder, strict=False)
+
+
+def migrate_legacy_data(spark, folder, now=NOW, strict: bool = True):
     """Upgrade legacy extracts, backfill, and report what blocks the next constraints.
 
-    With ``strict`` the job fails after writing the tables and the report
-    when any blocking count (other than null_due_at) is positive.
+    Unless ``strict`` is off, the job fails after writing the tables and the
+    report when any blocking count (other than null_due_at) is positive.
     """
     items, lusers, t, g, tt, r = _t(spark, folder, "legacy_items", "legacy_users", "tasks",
                                     "tags", "task_tags", "reminders")
@@ -440,6 +445,11 @@ def migrate_legacy_data(spark, folder, now=NOW, strict: bool = False):
     return result
 
 
+def report_migration(spark, folder):
+    """Upgrade and backfill, and return the blocking counts, also when some are positive."""
+    return migrate_legacy_data(spark, folder, strict=False)
+
+
 # Mutations -----------------------------------------------------------------------------
 
 def _mutation(spark, job, result):

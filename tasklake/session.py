@@ -1,9 +1,8 @@
 """Session settings and the shared work folder used by jobs that write.
 
 Jobs never invent a machine-local folder: written outputs and checkpoints go
-under the folder the cluster names in ``spark.checkpoint.dir`` (or the
-warehouse folder when no checkpoint folder is configured, which is also a
-cluster-wide location).  A caller may override the output root with
+under the folder the cluster names in ``spark.checkpoint.dir``.  Only local
+sessions may do without it; theirs go under the warehouse folder.  A caller may override the output root with
 ``spark.tasklake.outputDir``.
 """
 
@@ -50,9 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or the one set on the context).  When the
-    session has none, a folder under the warehouse location is registered, so
-    that ``DataFrame.checkpoint`` works; this only happens on sessions that
-    were started without one, such as test sessions.
+    session has none, a local session gets a folder under the warehouse
+    location; on a cluster that folder may not be shared, so the call fails.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_tasklake_checkpoints"
     sc.setCheckpointDir(configured)
@@ -76,8 +76,7 @@ def output_root(spark: SparkSession) -> str:
         return configured.rstrip("/") + "/tasklake-output"
     if spark.sparkContext.getCheckpointDir():
         return spark.sparkContext.getCheckpointDir().rstrip("/") + "/tasklake-output"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/tasklake-output"
+    return checkpoint_root(spark) + "/tasklake-output"
 
 
 def new_location(spark: SparkSession, job: str, base: str | None = None) -> str:

@@ -123,3 +123,16 @@ def test_aliases_repeats_and_offsets(spark):
 def test_empty_query_uses_defaults(spark):
     got = parse(spark, "")
     assert got["error"] is None and got["limit"] == 20 and got["search"] is None
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from tasklake.functions import querystring
+    row = spark.createDataFrame([("2026-07-01T08:15:00.5Z", "2026-07-01")], "t string, day string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        at = F.col("t").cast("timestamp")
+        got = row.select(text.rfc3339(at), text.rfc3339_seconds(at), text.rfc3339_micros(at), text.rfc3339(F.lit(None).cast("timestamp")),
+                         text.rfc3339(querystring.bound_instant("day", upper=True))).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(got) == ("2026-07-01T08:15:00.5Z", "2026-07-01T08:15:00Z", "2026-07-01T08:15:00.500000Z", None, "2026-07-02T00:00:00Z")

@@ -245,3 +245,23 @@ def test_saved_query_helpers_match_python_parsing(spark, folder):
             canon = model.uuid(raw)
             assert cursors[fid].cursor == (canon or raw)
             assert (cursors[fid].outcome == "invalid") == (canon is None)
+
+
+def test_migration_fails_on_blocking_rows_unless_asked(spark, folder):
+    from tasklake.operators.legacy import BlockingRows
+    assert jobs.report_migration(spark, folder).where("blocking_rows > 0").count() > 0
+    with pytest.raises(BlockingRows):
+        jobs.migrate_legacy_data(spark, folder)
+
+
+def test_link_owners_fail_on_unresolved_links_unless_asked(spark, tmp_path):
+    from tasklake.operators.legacy import BlockingRows
+    from tests.helpers import links, tags, tasks, ts, uid
+    made = {"tasks": tasks(spark, [{"id": uid(1), "user_id": uid(2), "title": "t", "description": "d"}]),
+            "tags": tags(spark, [{"id": uid(3), "user_id": uid(4), "name": "n", "color": "c"}]),
+            "task_tags": links(spark, [{"task_id": uid(1), "tag_id": uid(3), "created_at": ts("2026-01-01T00:00:00Z")}])}
+    for name, table in made.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(BlockingRows):
+        jobs.backfill_link_owner(spark, str(tmp_path))
+    assert [r["user_id"] for r in jobs.report_link_owners(spark, str(tmp_path)).collect()] == [None]

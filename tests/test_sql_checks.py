@@ -31,7 +31,7 @@ CHECKED = {
     "upgrade_legacy_tables": sql_checks.UPGRADE_LEGACY_TABLES_SQL,
     "upgrade_legacy_users": sql_checks.UPGRADE_LEGACY_USERS_SQL,
     "backfill_due_at": sql_checks.BACKFILL_DUE_AT_SQL,
-    "backfill_link_owner": sql_checks.BACKFILL_LINK_OWNER_SQL,
+    "report_link_owners": sql_checks.BACKFILL_LINK_OWNER_SQL,
     "lookup_users": sql_checks.LOOKUP_USERS_SQL,
     "lookup_tasks": sql_checks.LOOKUP_TASKS_SQL,
     "lookup_tags": sql_checks.LOOKUP_TAGS_SQL,
