@@ -139,13 +139,31 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _frequent_words(texts: DataFrame, most: int) -> list[str]:
+    """The most frequent words of ``text``, ``most`` at the utmost.
+
+    Words are counted by level of frequency first, a sixteenth of a doubling
+    each, and only whole levels that fit are collected.  Which words they are
+    decides about speed alone.
+    """
+    counts = texts.where("text IS NOT NULL").select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
+    levelled = counts.where((F.octet_length("word") <= LEXICON_WORD_BYTES) & (F.col("count") > 1)).select(
+        "word", F.floor(16 * F.log2("count")).cast("int").alias("level")).persist()
+    least, total = None, 0
+    for row in levelled.groupBy("level").count().orderBy(F.desc("level")).collect():  # at most 16 * 64 levels
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    words = [] if least is None else [r["word"] for r in levelled.where(F.col("level") >= least).select("word").collect()]
+    levelled.unpersist()
+    return words
+
+
 def build_lexicon(docs: DataFrame, definition: str, text: str = "text", words: int = LEXICON_WORDS) -> str:
-    """Compile the most frequent words of all documents; returns the name under which executors find the file."""
+    """Compile frequent words of all documents; returns the name under which executors find the file."""
     spark = docs.sparkSession
-    counts = docs.where(F.col(f"`{text}`").isNotNull()).select(
-        F.explode(split_words(F.col(f"`{text}`"))).alias("word")).groupBy("word").count()
-    top = counts.where(F.octet_length("word") <= LEXICON_WORD_BYTES).orderBy(F.desc("count"), "word").limit(words)
-    frequent = [row["word"] for row in top.select("word").collect()]  # at most ``words`` rows
+    frequent = _frequent_words(docs.select(F.col(f"`{text}`").alias("text")), words)
     encoded = _tokenizer(definition).encode_batch(frequent, add_special_tokens=False)
     data = Lexicon.compile({w.encode(): e.ids for w, e in zip(frequent, encoded, strict=True)})
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), f"lexicon-{uuid.uuid4().hex}.npy")
