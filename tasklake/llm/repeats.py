@@ -15,6 +15,7 @@ symbols of all documents by name.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from zlib import compress, decompress
 
 import numpy as np
@@ -45,6 +46,9 @@ _KEYS = "passages one key", "passages two key"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FAR = 1 << 40
 
+#: The least kind of a long symbol.
+_LONG = WINDOW + 1
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole number."""
@@ -108,15 +112,16 @@ def _contracted(names, head, tail, start, end, text, *others):
 
 
 def _long_symbols(names, start, end, text) -> Iterator[tuple]:
-    """(names, starts, ends, text) of the symbols of at least ``WINDOW`` words, up to one symbol per text."""
-    fresh = np.ones(len(text), dtype=bool)
-    number, texts = SHORT_ROUNDS, len(np.unique(text))
+    """(names, starts, ends, text, kinds) of the symbols of at least ``WINDOW`` words, up to one symbol per text."""
+    number, since, texts = SHORT_ROUNDS, 0, len(np.unique(text))
+    made = np.zeros(len(text), dtype=np.int64)
     while True:
         done = len(text) == texts
         if done or number % ROUNDS_BETWEEN == 0:
-            taken = fresh & (end - start >= WINDOW)
-            yield names[:, taken], start[taken], end[taken], text[taken]
-            fresh = fresh & ~taken
+            taken = (made >= since) & (end - start >= WINDOW)
+            kind = _LONG + np.minimum(made[taken] // ROUNDS_BETWEEN, 63 - _LONG)
+            yield names[:, taken], start[taken], end[taken], text[taken], kind
+            since = number
         if done:
             return
         first = np.append(True, (names[:, 1:] != names[:, :-1]).any(axis=0) | (text[1:] != text[:-1]))
@@ -126,15 +131,20 @@ def _long_symbols(names, start, end, text) -> Iterator[tuple]:
             end = end[at + length - 1]
             names, start, text = names[:, at], start[at], text[at]
             names = np.where(length > 1, _joined(names, length.astype(np.uint64)), names)
-            fresh = fresh[at] | (length > 1)
+            made = np.where(length > 1, number, made[at])
         head, _ = _heads(names, text, number)
-        names, start, end, text, fresh = _contracted(names, head, _shifted(head, 1, False), start, end, text, fresh | head)
+        made = np.where(head, number, made)
+        names, start, end, text, made = _contracted(names, head, _shifted(head, 1, False), start, end, text, made)
         number += 1
 
 
-def _spans(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Both ends of each span of words in one number that sorts by the start."""
-    return (low.astype(np.int64) << 32) | high
+def _places(start: np.ndarray, kind) -> np.ndarray:
+    """Start and kind in one number that sorts by the start.
+
+    The kind is the number of words for short symbols and windows.  Long
+    symbols have the rounds that made them: no two with one start share those.
+    """
+    return (start.astype(np.int64) << 6) | kind
 
 
 def _flat(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,7 +154,7 @@ def _flat(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _symbols(words: list[list[bytes]]) -> tuple[np.ndarray, ...]:
-    """(text, name, check, span) of all symbols; short ones have no check and the span that decides them."""
+    """(text, name, check, place) of all symbols; short ones have no check and the place of the words that decide them."""
     names, text, begins = _flat(words)
     contracted, start, end, text, low, high = _short_symbols(names, text)
     short = (end - start >= SHORT_WORDS) & (high - low < WINDOW)
@@ -153,11 +163,11 @@ def _symbols(words: list[list[bytes]]) -> tuple[np.ndarray, ...]:
     for size, block in _blocks(names[0]):
         fits = (high - low >= size) & (high - low < 2 * size)
         found[fits] = _joined(_joined(block[low[fits]], block[high[fits] - size]), (high - low)[fits].astype(np.uint64))
-    parts = [(text[short], found, np.zeros(len(found), dtype=np.uint64), low, high)]
-    for both, first, last, of in _long_symbols(contracted, start, end, text):
-        parts.append((of, both[0], both[1] | np.uint64(1), first, last))
-    text, name, check, low, high = (np.concatenate(x) for x in zip(*parts, strict=True))
-    return text, name, check, _spans(low - begins[text], high - begins[text])
+    parts = [(text[short], found, np.zeros(len(found), dtype=np.uint64), low, high - low)]
+    for both, first, _, of, kind in _long_symbols(contracted, start, end, text):
+        parts.append((of, both[0], both[1] | np.uint64(1), first, kind))
+    text, name, check, low, kind = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return text, name, check, _places(low - begins[text], kind)
 
 
 def _blocks(names: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -170,27 +180,30 @@ def _blocks(names: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _open_windows(words: list[list[bytes]], known: pa.Array) -> tuple[np.ndarray, ...]:
-    """Windows that ``known`` symbols leave open, with their names, and the repeated long symbols without a name."""
+    """(text, name, check, place) of windows that ``known`` symbols leave open.
+
+    Repeated long symbols come with them, without a check and with their length as name.
+    """
     names, text, begins = _flat(words)
     contracted, start, end, of, _, _ = _short_symbols(names, text)
-    long = [(t, _spans(s - begins[t], e - begins[t])) for _, s, e, t in _long_symbols(contracted, start, end, of)]
-    long_of, long = (np.concatenate(x) for x in zip(*long, strict=True))
+    long = [(t, _places(s - begins[t], kind), e - s) for _, s, e, t, kind in _long_symbols(contracted, start, end, of)]
+    long_of, long, lengths = (np.concatenate(x) for x in zip(*long, strict=True))
     known_of = np.repeat(np.arange(len(words)), known.value_lengths().fill_null(0).to_numpy())
     known = known.flatten().to_numpy()
-    low, high = known >> 32, known & 0xFFFFFFFF
-    short = high - low < WINDOW
+    low, kind = known >> 6, known & 63
+    short = kind < WINDOW
 
     firsts = pd.MultiIndex.from_arrays([known_of[~short], known[~short]])
     repeat = ~pd.MultiIndex.from_arrays([long_of, long]).isin(firsts)
-    again, repeats = long_of[repeat], long[repeat]
+    again, repeats, lengths = long_of[repeat], long[repeat], lengths[repeat]
 
     # Windows around a unique symbol, and those inside a repeat, are settled.
     change = np.zeros(len(text) + 1, dtype=np.int64)
     at = begins[known_of[short]]
-    np.add.at(change, at + np.maximum(high[short] - WINDOW, 0), 1)
+    np.add.at(change, at + np.maximum(low[short] + kind[short] - WINDOW, 0), 1)
     np.add.at(change, at + low[short] + 1, -1)
-    np.add.at(change, begins[again] + (repeats >> 32), 1)
-    np.add.at(change, begins[again] + (repeats & 0xFFFFFFFF) - WINDOW + 1, -1)
+    np.add.at(change, begins[again] + (repeats >> 6), 1)
+    np.add.at(change, begins[again] + (repeats >> 6) + lengths - WINDOW + 1, -1)
     left = begins[text + 1] - np.arange(len(text))
     places = np.flatnonzero((np.cumsum(change)[:-1] == 0) & (left >= WINDOW))
 
@@ -199,9 +212,9 @@ def _open_windows(words: list[list[bytes]], known: pa.Array) -> tuple[np.ndarray
         *_, (size, block) = _blocks(lane)
         named.append(_joined(block[places], block[places + WINDOW - size]))
     start = places - begins[text[places]]
-    return (np.concatenate([text[places], again]), np.concatenate([named[0], np.zeros(len(again), np.uint64)]),
+    return (np.concatenate([text[places], again]), np.concatenate([named[0], lengths.astype(np.uint64)]),
             np.concatenate([named[1] | np.uint64(1), np.zeros(len(again), np.uint64)]),
-            np.concatenate([_spans(start, start + WINDOW), repeats]))
+            np.concatenate([_places(start, WINDOW), repeats]))
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,11 +233,13 @@ def _packed(text: pd.Series) -> pd.Series:
 
 @F.pandas_udf(ArrayType(LongType()))
 def _repeated(open_windows: pd.Series, originals: pd.Series, repeats: pd.Series) -> pd.Series:
-    """Spans of the windows that are not originals, and of repeated symbols, without overlaps."""
+    """Spans (start and end in one number) of windows that are no originals and of repeated symbols, without overlaps."""
     found = []
     for windows, firsts, spans in zip(open_windows, originals, repeats, strict=True):
-        spans = np.concatenate([np.setdiff1d(windows, firsts), spans]).astype(np.int64)
-        found.append(_spans(*_merged(spans >> 32, spans & 0xFFFFFFFF)))
+        starts = np.setdiff1d(windows, firsts).astype(np.int64) >> 6
+        spans = np.asarray(spans, dtype=np.int64)
+        starts, ends = _merged(np.concatenate([starts, spans >> 32]), np.concatenate([starts + WINDOW, spans & 0xFFFFFFFF]))
+        found.append((starts << 32) | ends)
     return pd.Series(found)
 
 
@@ -288,21 +303,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and repeated rows count as one document, so they get equal results.
     """
     docs = _keyed(docs)
-    symbols = "name long, check long, span long"
-    place = F.min(F.struct("id", "tie", "span")).alias("first")
+    symbols = "name long, check long, place long"
+    first = F.min(F.struct("id", "tie", "place")).alias("first")
 
     named = _per_text(docs.select("id", "tie", "text"), symbols, _symbols)
     # A short symbol found twice, or a long one that is not the first, tells nothing here.
-    firsts = named.groupBy("name", "check").agg(place, F.count("*").alias("n")).where("check <> 0 OR n = 1")
-    known = firsts.select("first.*").groupBy("id", "tie").agg(F.collect_list("span").alias("known"))
+    firsts = named.groupBy("name", "check").agg(first, F.count("*").alias("n")).where("check <> 0 OR n = 1")
+    known = firsts.select("first.*").groupBy("id", "tie").agg(F.collect_list("place").alias("known"))
     packed = docs.select("id", "tie", _packed("text").alias("text"))
     found = _per_text(packed.join(known, ["id", "tie"], "left"), symbols, _open_windows).persist()
 
-    originals = found.where("check <> 0").groupBy("name", "check").agg(place).select("first.*", F.lit(1).alias("kind"))
-    every = found.select("id", "tie", "span", F.when(F.col("check") == 0, 2).otherwise(0).alias("kind")).unionByName(originals)
-    of_kind = [F.collect_list(F.when(F.col("kind") == k, F.col("span"))) for k in range(3)]
-    removed = cut_lineage(every.groupBy("id", "tie").agg(*[c.alias(f"spans_{k}") for k, c in enumerate(of_kind)]).select(
-        "id", "tie", _repeated("spans_0", "spans_1", "spans_2").alias("removed")).where("size(removed) > 0"))
+    originals = found.where("check <> 0").groupBy("name", "check").agg(first).select("first.*")
+    start = F.shiftright("place", 6)
+    kinds = [found.where("check <> 0"), originals, found.where("check = 0").withColumn(
+        "place", F.shiftleft(start, 32) + start + F.col("name"))]
+    every = reduce(DataFrame.unionByName, [k.select("id", "tie", "place", F.lit(i).alias("kind")) for i, k in enumerate(kinds)])
+    of_kind = [F.collect_list(F.when(F.col("kind") == i, F.col("place"))).alias(f"places_{i}") for i in range(3)]
+    removed = cut_lineage(every.groupBy("id", "tie").agg(*of_kind).select(
+        "id", "tie", _repeated("places_0", "places_1", "places_2").alias("removed")).where("size(removed) > 0"))
     found.unpersist()
     if (removed.agg(F.sum(F.size("removed") + 2)).first()[0] or 0) <= BROADCAST_ROWS:
         removed = F.broadcast(removed)
