@@ -8,6 +8,8 @@ aggregation; foreign-key checks are anti joins, with the owner in the key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +34,27 @@ def _as_text(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("string")
 
 
+def _distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the distinct rows of ``df``.
+
+    Rows are told apart by a 128-bit fingerprint of all their columns, so long
+    texts are read but never shuffled.
+    """
+    # Hashing skips NULL, so which columns are NULL counts too.
+    whole = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    marks = [F.xxhash64(F.lit(seed), *whole).alias(f"mark_{seed}") for seed in range(2)]
+    return df.select(*columns, *marks).distinct().select(*columns)
+
+
 def audit_keys(store: dict) -> DataFrame:
     """Key groups shared by two or more distinct rows, and rows breaking NOT NULL."""
     parts = []
-    distinct = {name: df.distinct() for name, df in store.items()}
+    rules = KEY_RULES + [(table, [column, *key]) for table, column, key in NOT_NULL_RULES]
+    distinct = {name: _distinct_rows(df, sorted({c for table, columns in rules if table == name for c in columns}))
+                for name, df in store.items()}
     for table, keys in KEY_RULES:
         df = distinct[table]
-        not_null = F.lit(True)
-        for k in keys:
-            not_null = not_null & F.col(k).isNotNull()
-        groups = (df.where(not_null).groupBy(*keys).agg(F.count("*").alias("rows"))
-                  .where(F.col("rows") > 1))
+        groups = df.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1")
         parts.append(groups.select(
             F.lit(table).alias("table_name"), F.lit("+".join(keys)).alias("rule"),
             F.concat_ws("|", *[_as_text(df, k) for k in keys]).alias("key_value"), "rows"))
@@ -52,10 +64,7 @@ def audit_keys(store: dict) -> DataFrame:
             F.lit(table).alias("table_name"), F.lit(f"not_null:{column}").alias("rule"),
             F.concat_ws("|", *[_as_text(df, k) for k in row_key]).alias("key_value"),
             F.lit(1).cast("long").alias("rows")).distinct())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _owner_check(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,

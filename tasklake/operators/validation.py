@@ -188,11 +188,11 @@ def assign_row_defaults(api_requests: DataFrame, existing: dict) -> DataFrame:
         taken = taken.unionByName(d)
     taken = taken.distinct()
     cand = reqs.withColumn("new_id", derived_uuid(F.col("target_table"), F.col("seq"),
-                                                  F.col("received_at")))
+                                                  F.unix_micros("received_at")))
     clash = cand.join(taken, (F.col("target_table") == F.col("_t"))
                       & (F.col("new_id") == F.col("_x")), "left")
     fixed = clash.withColumn("new_id", F.when(F.col("_x").isNotNull(), derived_uuid(
-        F.col("target_table"), F.col("seq"), F.col("received_at"), F.lit("rehash")))
+        F.col("target_table"), F.col("seq"), F.unix_micros("received_at"), F.lit("rehash")))
         .otherwise(F.col("new_id")))
     return fixed.select("seq", "target_table", "new_id",
                         F.col("received_at").alias("created_at"),

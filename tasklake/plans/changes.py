@@ -16,6 +16,8 @@ steps before it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,17 +134,17 @@ def batch_scope(calls: DataFrame, store: dict) -> tuple[dict, dict]:
     return touched, untouched
 
 
-def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame]:
-    """Apply every write call to the store: (new tables, seq/kind/outcome rows).
+def apply_to_touched(api_requests: DataFrame, store: dict) -> tuple[dict, dict, dict, DataFrame]:
+    """Apply write calls to the rows they can touch: (those rows before, all other rows, those rows after, outcomes).
 
-    Only the rows the batch can touch go through the steps, one for each kind
-    that occurs (each step's changed table is checkpointed); the untouched rows
-    are added back once at the end.
+    The touched rows go through one step for each kind that occurs, and each
+    step's changed table is checkpointed.  Outcomes are seq, kind and outcome.
     """
     api = cut_lineage(api_requests.where(F.col("kind").isin(*WRITE_ORDER))
                       .dropDuplicates(["seq"]))
     touched, untouched = batch_scope(api, store)
-    state = {name: cut_lineage(df) for name, df in touched.items()}
+    touched = {name: cut_lineage(df) for name, df in touched.items()}
+    state = dict(touched)
     present = {r["kind"] for r in api.select("kind").distinct().collect()}  # no more than the kinds listed above
     outcomes = [api.limit(0).select("seq", "kind", F.lit("").alias("outcome"))]
     for kind in (k for k in WRITE_ORDER if k in present):
@@ -151,11 +153,16 @@ def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame
             state[name] = cut_lineage(df)
         # A replacement returns a row for each tag; its outcome counts once.
         outcomes.append(cut_lineage(out.select("seq", F.lit(kind).alias("kind"), "outcome").distinct()))
-    result = outcomes[0]
-    for o in outcomes[1:]:
-        result = result.unionByName(o)
-    tables = {name: untouched[name].unionByName(state[name]) for name in store}
-    return tables, result
+    return touched, untouched, state, reduce(DataFrame.unionByName, outcomes)
+
+
+def apply_changes(api_requests: DataFrame, store: dict) -> tuple[dict, DataFrame]:
+    """Apply every write call to the store: (new tables, seq/kind/outcome rows).
+
+    Rows that no call can touch are added back once at the end.
+    """
+    _, untouched, state, outcomes = apply_to_touched(api_requests, store)
+    return {name: untouched[name].unionByName(state[name]) for name in store}, outcomes
 
 
 def classify(api_requests: DataFrame, store: dict) -> DataFrame:
