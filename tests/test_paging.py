@@ -68,14 +68,15 @@ def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
-def test_list_task_pages_match_brute_force(spark, folder):
+@pytest.mark.parametrize("large", [paging.LARGE_OWNER, 3])
+def test_list_task_pages_match_brute_force(spark, folder, large):
     dfs = read_tables(spark, folder, ["list_queries", "tasks"])
     filters = {r.filter_id: r.asDict() for r in paging.normalize_saved_filters(dfs["list_queries"]).collect()}
     rows = [r.asDict() for r in dfs["tasks"].collect()]
     live = list({t["id"]: t for t in rows if t["deleted_at"] is None}.values())
     by_id = {t["id"]: t for t in live}
     got = {}
-    for r in paging.list_task_pages(dfs["list_queries"], dfs["tasks"]).collect():
+    for r in paging.list_task_pages(dfs["list_queries"], dfs["tasks"], large).collect():
         got.setdefault(r.filter_id, []).append(r.asDict())
     assert set(got) == set(filters)
     for fid, f in filters.items():
@@ -149,7 +150,8 @@ def test_page_plan_cuts_groups_before_the_shuffle(spark, small):
     assert "IsNull(deleted_at)" in pushed and "EqualTo(priority,high)" in pushed
 
 
-def test_match_saved_filters_ranks_every_match(spark, folder):
+@pytest.mark.parametrize("large", [paging.LARGE_OWNER, 3])
+def test_match_saved_filters_ranks_every_match(spark, folder, large):
     dfs = read_tables(spark, folder, ["list_queries", "tasks"])
     filters = {r.filter_id: r.asDict() for r in paging.normalize_saved_filters(dfs["list_queries"]).collect()}
     rows = [r.asDict() for r in dfs["tasks"].collect()]
@@ -169,10 +171,21 @@ def test_match_saved_filters_ranks_every_match(spark, folder):
                          or (t["created_at"] == cur["created_at"] and t["id"] < cur["id"]))]
         want |= {(fid, t["id"], i + 1) for i, t in enumerate(cand)}
     got = {(r.filter_id, r.task_id, r.pos) for r in
-           paging.match_saved_filters(dfs["list_queries"], dfs["tasks"]).collect()}
+           paging.match_saved_filters(dfs["list_queries"], dfs["tasks"], large).collect()}
     assert got == want
 
 
+def test_page_metadata_states_what_a_page_shows(spark):
+    """Five tasks on five days: a full page, an exact page, the rest after a cursor, and no match."""
+    tasks = task_frame(spark, [{"id": uid(i), "user_id": uid(9), "title": f"t{i}", "created_at": ts(f"2026-01-0{i}T00:00:00")}
+                               for i in range(1, 6)])
+    queries = ["limit=2", "limit=5", f"limit=3&last_id={uid(3)}", "search=nothing", "limit=1&created_to=2026-01-02", "limit=x"]
+    saved = spark.createDataFrame([(i, uid(9), q) for i, q in enumerate(queries)], "filter_id long, user_id string, query string")
+    want = {(0, 2, True, uid(4)), (1, 5, False, None), (2, 2, False, None), (3, 0, False, None), (4, 1, True, uid(2))}
+    for large in (100, 2):
+        assert set(map(tuple, paging.page_metadata(saved, tasks, large).collect())) == want
+
+
 def test_numbering_splits_a_hot_group(spark):
     from pyspark.sql import functions as F
     from tasklake.operators.ranking import number_within_groups
