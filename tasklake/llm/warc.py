@@ -1,7 +1,7 @@
 """Deterministic sharded WARC archives of pages, and a reader for them.
 
-Pages are sorted by id inside blocks of ids.  A block's files depend only on
-its pages, so a task that runs again writes the same bytes under the same
+Pages are sorted by id inside blocks of ids that hold about equal payload.  A
+block's files depend only on the pages, so a task that runs again writes the same bytes under the same
 names.  Files appear under temporary names first, and only files named in the
 manifest count.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tasklake.llm.words import join_small
 from tasklake.session import cut_lineage, new_location
 
-#: Payload bytes that a block of page ids holds on average, and compressed bytes after which a file is closed.
+#: Payload bytes that a block of page ids aims at, and compressed bytes after which a file is closed.
 BLOCK_BYTES = 16 << 20
 FILE_BYTES = 8 << 20
 
@@ -41,6 +41,38 @@ def _with_first_copies(pages: DataFrame) -> DataFrame:
     return marked.withColumn("first_id", F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")))
 
 
+def _with_blocks(marked: DataFrame, pages: DataFrame, block_bytes: int) -> DataFrame:
+    """Add ``block`` to ``marked`` pages: names of id ranges, in the order of ids.
+
+    Ranges have equal widths at first.  Those that hold over twice
+    ``block_bytes`` are cut again between their own smallest and largest id,
+    so a far-off id does not crowd the others into one block.  A single heavy
+    id, and pages without an id, are spread by their payload's digest.
+    """
+    sizes = cut_lineage(pages.where("page_id IS NOT NULL").groupBy("page_id").agg(
+        F.sum(F.coalesce(F.octet_length("html"), F.lit(0))).alias("bytes")).withColumn("block", F.lit("id")))
+    marked = marked.withColumn("block", F.when(F.col("page_id").isNotNull(), "id").otherwise("none"))
+    number = F.floor((F.col("page_id").cast("double") - F.col("low")) / F.col("width"))
+    finer = F.when(F.col("low").isNotNull(), F.concat("block", F.format_string("-%010d", number))).otherwise(F.col("block"))
+    while True:
+        ids = sizes.groupBy("block").agg(F.sum("bytes").alias("bytes"), F.min("page_id").cast("double").alias("low"),
+                                         F.max("page_id").cast("double").alias("high"))
+        heavy = cut_lineage(ids.where(F.col("bytes") > 2 * block_bytes))
+        # At least two parts, each at least one id wide.
+        parts = F.ceil(F.col("bytes") / block_bytes)
+        ranges = heavy.where("high > low").select(
+            "block", "low", F.greatest(F.lit(1.0), (F.col("high") - F.col("low") + 1) / parts).alias("width"))
+        if ranges.isEmpty():
+            break
+        sizes, marked = (join_small(rows, ranges, "block", "left").withColumn("block", finer).drop("low", "width")
+                         for rows in (sizes, marked))
+        sizes = cut_lineage(sizes)
+    single = heavy.select("block", F.lit(True).alias("spread"))
+    by_digest = F.col("page_id").isNull() | F.col("spread").isNotNull()
+    return join_small(marked, single, "block", "left").withColumn("block", F.when(
+        by_digest, F.concat("block", F.lit("-"), F.substring("digest", 1, 2))).otherwise(F.col("block"))).drop("spread")
+
+
 def _record(page) -> bytes:
     """One compressed WARC record: a response, or a revisit that names the page with the same payload."""
     revisit = not pd.isna(page.first_id)
@@ -94,14 +126,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, block_bytes: int
     folder = folder or new_location(spark, "warc")
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
-    total = pages.agg(F.sum(F.octet_length("html")).alias("bytes"), F.min("page_id").alias("low"),
-                      F.max("page_id").alias("high")).first()
-    ids = (total["high"] - total["low"] + 1) if total["low"] is not None else 1
-    width = max(1, ids * block_bytes // max(total["bytes"] or 0, block_bytes))
-    # Pages without an id have no block of their own; their payload spreads them.
-    block = F.when(F.col("page_id").isNotNull(), F.format_string("%020d", F.floor(
-        (F.col("page_id") - F.lit(total["low"])) / width))).otherwise(F.concat(F.lit("none-"), F.substring("digest", 1, 2)))
-    ordered = (_with_first_copies(pages).withColumn("block", block).repartitionByRange("block")
+    ordered = (_with_blocks(_with_first_copies(pages), pages, block_bytes).repartitionByRange("block")
                .sortWithinPartitions("block", "page_id", "digest", "url"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
