@@ -206,10 +206,13 @@ def _grouped(docs: DataFrame) -> DataFrame:
     roots = components(links).withColumnRenamed("node", "set")
 
     placed = join_small(known, cut_lineage(roots), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    names = placed.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("first_id"))
-    return placed.join(names, "root", "left").select(
-        "doc_id", "row", "n", "root",
-        F.when(F.col("n") > 0, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    # A document that is alone names itself, so only the names of real groups are joined.
+    names = cut_lineage(placed.where("n > 0").groupBy("root").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
+    named = join_small(placed, names, "root", "left")
+    grouped = (F.col("n") > 0) & F.col("first_id").isNotNull()
+    return named.select("doc_id", "row", "n", "root",
+                        F.when(grouped, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
