@@ -1,6 +1,6 @@
 """Token counts that follow edits: segment trees over pre-tokens, updated where a text changed.
 
-A tree's leaves cover runs of pre-tokens; each node holds the characters and
+A tree's leaves cover short runs of pre-tokens; each node holds the characters and
 tokens below it.  An edit re-encodes the leaves it touches plus the few
 characters before it that could join it, and stops at the first old leaf
 border that is still a border.
@@ -50,17 +50,30 @@ class Counter:
     def build(self, text: str) -> tuple[list[int], list[int]]:
         """The tree of a text as two heaps: node i has the children 2i and 2i + 1, the root is node 1."""
         pieces = self.pattern.findall(text)
-        leaves = [pieces[i:i + LEAF_PRE_TOKENS] for i in range(0, len(pieces), LEAF_PRE_TOKENS)]
+        return self._tree(self._leaves([(len(x), self.count(x)) for x in pieces]))
+
+    @staticmethod
+    def _leaves(pieces: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """Characters and tokens of leaves that share the pieces evenly, each under twice LEAF_PRE_TOKENS."""
+        step = -(-len(pieces) // max(1, len(pieces) // LEAF_PRE_TOKENS)) or 1
+        runs = (pieces[i:i + step] for i in range(0, len(pieces), step))
+        return [(sum(c for c, _ in run), sum(t for _, t in run)) for run in runs]
+
+    @staticmethod
+    def _tree(leaves: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
         width = 1 << max(0, len(leaves) - 1).bit_length()
         rest = [0] * (width - len(leaves))
-        chars = [0] * width + [sum(map(len, x)) for x in leaves] + rest
-        tokens = [0] * width + [sum(map(self.count, x)) for x in leaves] + rest
+        chars, tokens = ([0] * width + [leaf[k] for leaf in leaves] + rest for k in (0, 1))
         for i in range(width - 1, 0, -1):
             chars[i], tokens[i] = chars[2 * i] + chars[2 * i + 1], tokens[2 * i] + tokens[2 * i + 1]
         return chars, tokens
 
     def edit(self, text: str, chars: list[int], tokens: list[int], start: int, end: int, new: str) -> tuple[str, int]:
-        """Replace text[start:end], update the tree in place; returns the text and the characters re-encoded."""
+        """Replace text[start:end], update the tree in place; returns the text and the characters re-encoded.
+
+        What was encoded again becomes new leaves.  If they outnumber the
+        leaves they replace, the tree is built anew from the counts of all leaves.
+        """
         start = min(max(start, 0), len(text))
         end = min(max(end, start), len(text))
         width, leaf, left = len(chars) // 2, 1, max(0, start - LOOK_AHEAD)
@@ -74,19 +87,26 @@ class Counter:
         border, last = begin + chars[leaf], leaf
         shift = len(new) - (end - start)
         text = text[:start] + new + text[end:]
-        at, n = begin, 0
+        at, pieces = begin, []
         for match in self.pattern.finditer(text, begin):
             while last < 2 * width - 1 and (border < end or border + shift < at):
                 last += 1
                 border += chars[last]
             if border >= end and border + shift == at:
                 break
-            n += self.count(match[0])
+            pieces.append((len(match[0]), self.count(match[0])))
             at = match.end()
         else:  # re-encoded to the end of the text
             last = 2 * width - 1
-        for i in range(leaf, last + 1):
-            self._set(chars, tokens, i, at - begin if i == leaf else 0, n if i == leaf else 0)
+        new_leaves = self._leaves(pieces)
+        if len(new_leaves) > last - leaf + 1:
+            old = [*zip(chars, tokens, strict=True)]
+            kept = [[x for x in part if x[0]] for part in (old[width:leaf], old[last + 1:])]
+            chars[:], tokens[:] = self._tree([*kept[0], *new_leaves, *kept[1]])
+        else:
+            new_leaves += [(0, 0)] * (last - leaf + 1 - len(new_leaves))
+            for i, (size, count) in enumerate(new_leaves, start=leaf):
+                self._set(chars, tokens, i, size, count)
         return text, at - begin
 
     @staticmethod
@@ -147,10 +167,10 @@ def apply_edits(docs: DataFrame, ranks: bytes) -> DataFrame:
                 rows.append((text, chars, tokens, seen))
             yield pd.DataFrame(rows, columns=["text", "chars", "tokens", "reencoded_chars"])
 
-    out = docs.withColumn("edited", edited("text", "tree", "edits"))
-    return out.withColumns({
-        "text": F.col("edited.text"), "tree": F.struct("edited.chars", "edited.tokens"),
-        "reencoded_chars": F.col("edited.reencoded_chars")}).drop("edited", "edits")
+    name = max(docs.columns, key=len) + "_edited"  # longer than, and so different from, every other name
+    return docs.withColumn(name, edited("text", "tree", "edits")).withColumns({
+        "text": F.col(f"`{name}`.text"), "tree": F.struct(f"`{name}`.chars", f"`{name}`.tokens"),
+        "reencoded_chars": F.col(f"`{name}`.reencoded_chars")}).drop(name, "edits")
 
 
 def total(tree: str = "tree"):

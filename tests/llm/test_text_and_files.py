@@ -128,6 +128,16 @@ def test_archives_round_trip(spark, small):
     assert warc.read_archives(spark, warc.write_archives(given.limit(0))).count() == 0
 
 
+def test_far_off_and_repeated_ids_do_not_crowd_a_block(spark):
+    """Dense ids beside one far away, and one id with a third of all pages."""
+    ids = [*range(200), 10**15, *[500] * 100]
+    pages = spark.createDataFrame([(p, "u", f"{i:0100d}") for i, p in enumerate(ids)], "page_id long, url string, html string")
+    folder = warc.write_archives(pages, block_bytes=1000)
+    files = spark.read.json(f"{folder}/manifest").collect()
+    assert sum(f["records"] for f in files) == len(ids) and max(f["records"] for f in files) <= 20
+    assert sorted(r["page_id"] for r in warc.read_archives(spark, folder).collect()) == sorted(ids)
+
+
 #: Made-up texts with control strings, unusual spaces, marks and case forms.
 ODD_TEXTS = [None, "", " \n", "Hello WORLD's it'll a\x1cb ΑΣ c\xa0d", "a<|endoftext|>b <|endoftext |> İx é ́", "x" * 3000,
              "ﬁ ½ 12345 \u2028 !!! ...a'ra 're", "日本語 テスト🦊🦊", "the the the"]
@@ -178,6 +188,23 @@ def test_counts_after_edits_equal_a_new_count(ranks):
             assert (chars[1], tokens[1]) == (len(now), len(counter.encoding.encode_ordinary(now)))
 
 
+def test_a_large_insert_is_split_into_leaves(ranks):
+    counter = token_counts.Counter(ranks)
+    chars, tokens = counter.build("")
+    text, _ = counter.edit("", chars, tokens, 0, 0, "some words " * 30_000)
+    for at in (0, 1000, 329_990):
+        text, seen = counter.edit(text, chars, tokens, at, at + 1, "x")
+        assert seen < 1500
+    assert (chars[1], tokens[1]) == (len(text), len(counter.encoding.encode_ordinary(text)))
+
+
+def test_edits_keep_other_columns_and_empty_tables(spark, ranks):
+    docs = spark.createDataFrame([("ab", 7, [(0, 1, "c")])], "text string, edited int, edits array<struct<start:int,end:int,text:string>>")
+    out = token_counts.apply_edits(token_counts.count_tokens(docs, ranks), ranks)
+    assert out.columns == ["text", "edited", "tree", "reencoded_chars"] and out.first()["edited"] == 7
+    assert token_counts.apply_edits(token_counts.count_tokens(docs.limit(0), ranks), ranks).count() == 0
+
+
 def test_edits_touch_few_characters(spark, small, ranks):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").where("n_chars > 3000")
     change = "array(struct(1500 as start, 1501 as end, 'new words' as text), null)"
