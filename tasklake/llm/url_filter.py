@@ -164,7 +164,9 @@ def judge_urls(pages: DataFrame, entries: Mapping[str, str] | DataFrame, url: st
         none = F.lit(None).cast("string")
         return with_host_and_path(pages, url).withColumns(
             {"rule": none, "listed_domain": none, "verdict": F.lit("allow")})
-    out = with_host_and_path(pages, url).withColumn("candidates", _candidates(shapes))
+    # Longer than, and so different from, every column of the pages.
+    candidates, at = (max(pages.columns, key=len) + end for end in ("_candidates", "_at"))
+    out = with_host_and_path(pages, url).withColumn(candidates, _candidates(shapes))
     key = lambda c: F.concat(c["verdict"], F.lit(" "), c["entry"])
     universe = out.select("host", "path").distinct().select(
         F.explode(_candidates(shapes)).alias("c")).select(key(F.col("c")).alias("key"))
@@ -183,11 +185,10 @@ def judge_urls(pages: DataFrame, entries: Mapping[str, str] | DataFrame, url: st
             found[rows] = hit[first] - (np.cumsum(sizes) - sizes)[rows]
         return pd.Series(found)
 
-    hashes = lambda *salt: F.transform("candidates", lambda c: F.xxhash64(*salt, key(c)))
-    at = first_listed(hashes(), hashes(F.lit("second")))
-    out = out.withColumn("at", at)
-    chosen = F.get("candidates", F.when(F.col("at") >= 0, F.col("at")))
+    hashes = lambda *salt: F.transform(F.col(f"`{candidates}`"), lambda c: F.xxhash64(*salt, key(c)))
+    out = out.withColumn(at, first_listed(hashes(), hashes(F.lit("second"))))
+    chosen = F.get(F.col(f"`{candidates}`"), F.when(F.col(f"`{at}`") >= 0, F.col(f"`{at}`")))
     return out.withColumns({
         "rule": F.when(chosen["is_rule"], chosen["entry"]),
         "listed_domain": F.when(~chosen["is_rule"], chosen["entry"]),
-        "verdict": F.coalesce(chosen["verdict"], F.lit("allow"))}).drop("candidates", "at")
+        "verdict": F.coalesce(chosen["verdict"], F.lit("allow"))}).drop(candidates, at)

@@ -38,8 +38,8 @@ def test_url_verdicts_equal_brute_force(spark, small):
            "http://example.org/en/1", "http://example.org/en/2", "http://www.spam-farm.example.org", "http://com/de/://x", "http://É.com/fr/"]
     pages = spark.createDataFrame([(u, "x") for u in odd * 2], "url string, candidates string").unionByName(
         spark.read.parquet(f"{small}/pages.parquet").select("url", F.lit("x").alias("candidates")))
-    out = url_filter.judge_urls(pages.drop("candidates"), URL_ENTRIES).collect()
-    assert len(out) == pages.count()
+    out = url_filter.judge_urls(pages.withColumn("at", F.lit(1)), URL_ENTRIES).collect()
+    assert len(out) == pages.count() and {(r["candidates"], r["at"]) for r in out} == {("x", 1)}
     for r in out:
         assert (r["host"], r["path"], r["rule"], r["verdict"]) == _judge(r["url"], URL_ENTRIES)
     assert url_filter.judge_urls(pages.limit(0), URL_ENTRIES).count() == 0
