@@ -50,14 +50,13 @@ class Counter:
     def build(self, text: str) -> tuple[list[int], list[int]]:
         """The tree of a text as two heaps: node i has the children 2i and 2i + 1, the root is node 1."""
         pieces = self.pattern.findall(text)
-        return self._tree(self._leaves([(len(x), self.count(x)) for x in pieces]))
+        return self._tree(self._leaves(pieces))
 
-    @staticmethod
-    def _leaves(pieces: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    def _leaves(self, pieces: list[str]) -> list[tuple[int, int]]:
         """Characters and tokens of leaves that share the pieces evenly, each under twice LEAF_PRE_TOKENS."""
         step = -(-len(pieces) // max(1, len(pieces) // LEAF_PRE_TOKENS)) or 1
         runs = (pieces[i:i + step] for i in range(0, len(pieces), step))
-        return [(sum(c for c, _ in run), sum(t for _, t in run)) for run in runs]
+        return [(sum(map(len, run)), sum(map(self.count, run))) for run in runs]
 
     @staticmethod
     def _tree(leaves: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
@@ -94,7 +93,7 @@ class Counter:
                 border += chars[last]
             if border >= end and border + shift == at:
                 break
-            pieces.append((len(match[0]), self.count(match[0])))
+            pieces.append(match[0])
             at = match.end()
         else:  # re-encoded to the end of the text
             last = 2 * width - 1
