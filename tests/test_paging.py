@@ -186,6 +186,21 @@ def test_page_metadata_states_what_a_page_shows(spark):
         assert set(map(tuple, paging.page_metadata(saved, tasks, large).collect())) == want
 
 
+def test_filters_skip_days_that_cannot_match(spark):
+    """Words, kinds of tasks and times rule days out before any task is compared; wildcards and spaces stay exact."""
+    done = {"status": "done", "completed_at": ts("2026-03-01T00:00:00")}
+    tasks = task_frame(spark, [{"id": uid(i), "user_id": uid(9), "title": "Pay  Rent_now", "description": "d", "status": "todo",
+                                "created_at": ts(f"2026-01-0{i}T00:00:00")} | (done if i == 2 else {}) for i in (1, 2, 3)])
+    queries = ["search=nothing", "status=todo&completed_from=2026-01-01", "search=y++re", "search=t_n%25w", "created_to=2026-01-01", "search=%25"]
+    saved = spark.createDataFrame([(i, uid(9), q) for i, q in enumerate(queries)], "filter_id long, user_id string, query string")
+    filters = paging.resolved_filters(saved, tasks)
+    days = paging._days_of_large_owners(tasks, 2)
+    found = paging._days_to_search(filters, days, paging._contents(paging._by_day(tasks, days)))
+    assert {r["filter_id"]: r["count"] for r in found.groupBy("filter_id").count().collect()} == {2: 3, 3: 3, 4: 1, 5: 3}
+    assert {r["filter_id"]: r["count"] for r in paging.match_saved_filters(saved, tasks, 2).groupBy("filter_id").count().collect()} == {
+        2: 3, 3: 3, 4: 1, 5: 3}
+
+
 def test_numbering_splits_a_hot_group(spark):
     from pyspark.sql import functions as F
     from tasklake.operators.ranking import number_within_groups
