@@ -267,3 +267,16 @@ def test_group_tags_by_task_matches_brute_force(spark, folder):
     got = {(r.task_id, r.user_id): [t.tag_id for t in r.tags] for r in
            tag_ops.group_tags_by_task(dfs["tasks"], dfs["tags"], dfs["task_tags"]).collect()}
     assert got == want
+
+
+def test_exported_pages_parse_saved_queries_once(spark, tmp_path, monkeypatch):
+    from tasklake import schemas
+    from tasklake.plans import jobs
+    from tests.helpers import frame
+    task_frame(spark, [{"id": uid(1), "user_id": uid(9), "title": "t", "description": "d"}]).write.parquet(f"{tmp_path}/tasks.parquet")
+    frame(spark, schemas.ALL_TABLES["list_queries"], [{"filter_id": 1, "user_id": uid(9), "query": "limit=2"}]).write.parquet(
+        f"{tmp_path}/list_queries.parquet")
+    parsed = []
+    monkeypatch.setattr(paging, "resolved_filters", lambda *args, resolve=paging.resolved_filters: parsed.append(1) or resolve(*args))
+    assert [r["filter_id"] for r in jobs.export_task_pages_json(spark, str(tmp_path)).collect()] == [1]
+    assert len(parsed) == 1
