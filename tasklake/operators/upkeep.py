@@ -8,6 +8,8 @@ done.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tasklake.operators.legacy import backfill_due_at, backfill_link_owner
 from tasklake.operators.reminders import NOW, instant
 from tasklake.schemas import TASK_PRIORITIES, TASK_STATUSES
 from tasklake.session import cut_lineage
+from tasklake.sources import snapshot
 
 RETENTION_DAYS = 30
 
@@ -52,9 +55,10 @@ def _pass_links(links: DataFrame, clashing: DataFrame) -> DataFrame:
     """``links`` without those of clashing tags; links of live ones pass to the kept tag unless it has them."""
     named = clashing.withColumnRenamed("id", "tag_id")
     rest = links.join(named, "tag_id", "left_anti")
-    passed = links.join(named.where("live"), "tag_id").groupBy("task_id", F.col("kept").alias("tag_id")).agg(
-        F.min_by(F.struct("user_id", "created_at"), F.struct(F.col("created_at").isNull(), "created_at")).alias("link"))
-    return rest.unionByName(passed.join(rest, ["task_id", "tag_id"], "left_anti").select(
+    passed = cut_lineage(links.join(named.where("live"), "tag_id").groupBy("task_id", F.col("kept").alias("tag_id")).agg(
+        F.min_by(F.struct("user_id", "created_at"), F.struct(F.col("created_at").isNull(), "created_at")).alias("link")))
+    there = rest.join(passed, ["task_id", "tag_id"], "left_semi")
+    return rest.unionByName(passed.join(there, ["task_id", "tag_id"], "left_anti").select(
         "task_id", "tag_id", "link.user_id", "link.created_at"))
 
 
@@ -70,44 +74,50 @@ def repair_store(store: dict, now=NOW) -> tuple[dict, DataFrame]:
     of live ones pass to it) and ``slot_taken`` (reminders in a slot that an
     earlier one holds).
     """
-    users = store["users"].distinct()
-    tasks = backfill_due_at(store["tasks"].distinct(), now)
-    tags, reminders = store["tags"].distinct(), store["reminders"].distinct()
-    links = backfill_link_owner(store["task_tags"], store["tasks"], store["tags"]).drop("_was_null")
+    users, every_task, every_tag, every_reminder = (store[name] for name in ("users", "tasks", "tags", "reminders"))
 
+    # Rows that break a rule are found on narrow columns and kept apart.  They are few as a rule, so that the joins
+    # that take them out of the tables leave the other rows where they are.
     owners = users.select(F.col("id").alias("user_id")).distinct()
-    lost_tasks = cut_lineage(tasks.select("id", "user_id").join(owners, "user_id", "left_anti").select("id").distinct())
-    lost_tags = cut_lineage(tags.select("id", "user_id").join(owners, "user_id", "left_anti").select("id").distinct())
-    tasks, owned = tasks.join(lost_tasks, "id", "left_anti"), tags.join(lost_tags, "id", "left_anti")
+    lost_tasks = cut_lineage(every_task.select("id", "user_id").join(owners, "user_id", "left_anti").select("id").distinct())
+    lost_tags = cut_lineage(every_tag.select("id", "user_id").join(owners, "user_id", "left_anti").select("id").distinct())
+    tasks, owned = every_task.join(lost_tasks, "id", "left_anti"), every_tag.join(lost_tags, "id", "left_anti")
 
     def parents(table: DataFrame, name: str) -> DataFrame:
         return table.select(F.col("id").alias(name), "user_id").distinct()
 
     key = ["task_id", "tag_id"]
-    held = links.select(*key, "user_id").join(parents(tasks, "task_id"), ["task_id", "user_id"], "left_semi").join(
-        parents(owned, "tag_id"), ["tag_id", "user_id"], "left_semi")
-    orphans = cut_lineage(links.select(*key).join(held, key, "left_anti").distinct())
+    links = cut_lineage(backfill_link_owner(store["task_tags"], every_task, every_tag).drop("_was_null"))
+    ends = [(parents(tasks, "task_id"), ["task_id", "user_id"]), (parents(owned, "tag_id"), ["tag_id", "user_id"])]
+    strays = cut_lineage(reduce(DataFrame.unionByName, [
+        links.select(*key, "user_id").join(end, on, "left_anti").select(*key) for end, on in ends]).distinct())
+    # A link whose key stands twice stays if one of its rows has both parents.
+    held = cut_lineage(links.select(*key, "user_id").join(strays, key, "left_semi"))
+    for end, on in ends:
+        held = held.join(end, on)
+    orphans = cut_lineage(strays.join(held, key, "left_anti"))
     links = links.join(orphans, key, "left_anti")
 
-    clashing = cut_lineage(_clashing_tags(owned.select("id", "user_id", "name", "created_at", "deleted_at")))
+    clashing = cut_lineage(_clashing_tags(owned.select("id", "user_id", "name", "created_at", "deleted_at").distinct()))
     dropped = links.select(*key).join(clashing.where("NOT live").select(F.col("id").alias("tag_id")), "tag_id", "left_semi")
 
-    parted = cut_lineage(reminders.select("id", "task_id", "user_id").join(
-        parents(tasks, "task_id"), ["task_id", "user_id"], "left_anti").select("id"))
-    attached = reminders.join(parted, "id", "left_anti")
+    parted = cut_lineage(every_reminder.select("id", "task_id", "user_id").join(
+        parents(tasks, "task_id"), ["task_id", "user_id"], "left_anti").select("id").distinct())
+    attached = every_reminder.join(parted, "id", "left_anti")
     slot = ["task_id", "user_id", "type", "remind_at"]
     first = F.min(F.struct(F.col("created_at").isNull(), "created_at", "id")).alias("first")
-    taken = attached.groupBy(*slot).agg(first, F.count("*").alias("n")).where("n > 1")
-    late = cut_lineage(attached.select("id", *slot).join(taken, slot).where(F.col("id") != F.col("first.id")).select("id"))
+    taken = cut_lineage(attached.groupBy(*slot).agg(first, F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
+    late = cut_lineage(attached.select("id", *slot).join(taken, slot).where(F.col("id") != F.col("first.id")).select("id").distinct())
 
     out = _union([_rows(rows, table).withColumn("reason", F.lit(reason)) for rows, table, reason in (
         (lost_tasks, "tasks", "no_owner"), (lost_tags, "tags", "no_owner"), (orphans, "task_tags", "no_parent"),
         (parted, "reminders", "no_parent"), (clashing, "tags", "name_taken"), (dropped, "task_tags", "name_taken"),
         (late, "reminders", "slot_taken"))])
-    return {
-        "users": users, "tasks": tasks, "tags": owned.join(clashing, "id", "left_anti"),
+    repaired = {
+        "users": users, "tasks": backfill_due_at(tasks, now), "tags": owned.join(clashing, "id", "left_anti"),
         "task_tags": _pass_links(links, clashing).select(*store["task_tags"].columns),
-        "reminders": attached.join(late, "id", "left_anti").select(*store["reminders"].columns)}, out
+        "reminders": attached.join(late, "id", "left_anti").select(*every_reminder.columns)}
+    return {name: snapshot.laid_out(table, name).distinct() for name, table in repaired.items()}, out
 
 
 # Standard values ----------------------------------------------------------------

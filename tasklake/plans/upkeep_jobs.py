@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tasklake import schemas
 from tasklake.operators import mutations, reports, upkeep
 from tasklake.plans.jobs import NOW, persist_result
+from tasklake.session import cut_lineage
 from tasklake.sources import json_io
 from tasklake.sources.tables import read_store, read_tables
 
@@ -28,12 +29,14 @@ def repair_store(spark: SparkSession, folder: str, now=NOW) -> DataFrame:
     """Write tables that meet every key and ownership rule; return the rows moved to quarantine, with the reason."""
     store = read_store(spark, folder)
     tables, out = upkeep.repair_store(store, now)
+    out = cut_lineage(out)  # read once for each table
     kept = {}
     for name, table in store.items():
         key = ["task_id", "tag_id"] if name == "task_tags" else ["id"]
-        keyed = table.distinct().withColumn("row_key", F.concat_ws("|", *key))
-        kept[f"quarantine/{name}"] = keyed.join(out.where(F.col("table_name") == name), "row_key").drop("row_key", "table_name")
-    return persist_result(spark, "repair_store", tables, out, kept)
+        keyed = table.withColumn("row_key", F.concat_ws("|", *key))
+        taken = cut_lineage(out.where(F.col("table_name") == name).drop("table_name"))
+        kept[f"quarantine/{name}"] = keyed.join(taken, "row_key").distinct().drop("row_key")
+    return persist_result(spark, "repair_store", tables, out, kept, in_ranges=True)
 
 
 def standardize_stored_values(spark: SparkSession, folder: str) -> DataFrame:

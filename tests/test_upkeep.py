@@ -74,6 +74,16 @@ def test_repaired_store_meets_every_rule(spark, small, store):
     assert upkeep_jobs.repair_store(spark, small).count() == len(got)
 
 
+def test_repaired_tables_move_their_rows_once_and_drop_repeats(store):
+    found, _ = store
+    twice = {name: table.unionByName(table) for name, table in found.items()}
+    tables, _ = upkeep.repair_store(twice)
+    for name in ("tasks", "reminders"):
+        plan = tables[name]._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+        assert tables[name].count() == tables[name].distinct().count()
+
+
 def test_links_of_a_clashing_live_tag_pass_to_the_kept_one(spark):
     at = ts("2026-01-01T00:00:00Z")
     g = tags(spark, [{"id": uid(n), "user_id": uid(1), "name": name, "created_at": ts(f"2026-01-0{n}T00:00:00Z"), "deleted_at": gone}
