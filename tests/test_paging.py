@@ -280,3 +280,20 @@ def test_exported_pages_parse_saved_queries_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(paging, "resolved_filters", lambda *args, resolve=paging.resolved_filters: parsed.append(1) or resolve(*args))
     assert [r["filter_id"] for r in jobs.export_task_pages_json(spark, str(tmp_path)).collect()] == [1]
     assert len(parsed) == 1
+
+
+def _three_days_and_saved(spark, queries):
+    tasks = task_frame(spark, [{"id": uid(i), "user_id": uid(9), "title": f"t{i}", "description": "d",
+                                "created_at": ts(f"2026-01-0{i}T00:00:00")}
+                               for i in (1, 2, 3)])
+    return spark.createDataFrame([(i, uid(9), q) for i, q in enumerate(queries)], "filter_id long, user_id string, query string"), tasks
+
+
+def test_matches_of_large_owners_are_numbered_where_they_are_found(spark, monkeypatch):
+    """Only matches of small owners are moved to be numbered."""
+    moved = []
+    monkeypatch.setattr(paging, "number_within_groups",
+                        lambda df, *args, number=paging.number_within_groups, **more: moved.append(df.count()) or number(df, *args, **more))
+    found = paging.match_saved_filters(*_three_days_and_saved(spark, ["", "search=t2"]), 2)
+    assert {tuple(r) for r in found.collect()} == {(0, uid(3), 1), (0, uid(2), 2), (0, uid(1), 3), (1, uid(2), 1)}
+    assert moved == [0]
