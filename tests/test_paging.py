@@ -297,3 +297,12 @@ def test_matches_of_large_owners_are_numbered_where_they_are_found(spark, monkey
     found = paging.match_saved_filters(*_three_days_and_saved(spark, ["", "search=t2"]), 2)
     assert {tuple(r) for r in found.collect()} == {(0, uid(3), 1), (0, uid(2), 2), (0, uid(1), 3), (1, uid(2), 1)}
     assert moved == [0]
+
+
+def test_pages_search_neighbouring_days_at_once(spark, monkeypatch):
+    """A filter is compared with a block of days, not with one day after the other."""
+    searched = []
+    find = paging._days_to_search
+    monkeypatch.setattr(paging, "_days_to_search", lambda *args: searched.append(find(*args)) or searched[-1])
+    assert {tuple(r) for r in paging.page_metadata(*_three_days_and_saved(spark, ["limit=1"]), 2).collect()} == {(0, 1, True, uid(3))}
+    assert [s.count() for s in searched] == [1]
