@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tasklake.operators import paging
+from tasklake.operators import blocks, paging
 from tasklake.sources.tables import read_tables
 from tests import sequential_model as model
 from tests.helpers import tasks as task_frame, ts, uid, utc_naive
@@ -306,3 +309,42 @@ def test_pages_search_neighbouring_days_at_once(spark, monkeypatch):
     monkeypatch.setattr(paging, "_days_to_search", lambda *args: searched.append(find(*args)) or searched[-1])
     assert {tuple(r) for r in paging.page_metadata(*_three_days_and_saved(spark, ["limit=1"]), 2).collect()} == {(0, 1, True, uid(3))}
     assert [s.count() for s in searched] == [1]
+
+
+def test_no_filter_of_a_large_owner_is_lost_among_many(spark):
+    """More saved filters than are counted at a time, each with a page of one task."""
+    _, tasks = _three_days_and_saved(spark, [""])
+    saved = spark.range(10_050).select(F.col("id").alias("filter_id"), F.lit(uid(9)).alias("user_id"), F.lit("limit=1").alias("query"))
+    pages = paging.page_metadata(saved, tasks, 2).groupBy("returned", "has_more", "next_last_id").count()
+    assert [tuple(r) for r in pages.collect()] == [(1, True, uid(3), 10_050)]
+
+
+def test_a_block_search_stops_at_the_most_that_a_page_needs():
+    """Every mix of conditions gives the first matches in page order, and no more than were asked for."""
+    rng = random.Random(5)
+    some = lambda values: rng.choice([None, *values])
+    rows = [{"id": uid(i), "created_at": some(range(40)), "due_at": some(range(40)), "completed_at": some(range(40)),
+             "status": some("ab"), "priority": some("ab"), "text": " ".join(rng.choices(["rent", "pay", "repay", "tax"], k=3))}
+            for i in range(3_000)]
+    rows.sort(key=lambda t: (t["created_at"] is None, t["created_at"] or 0, t["id"]), reverse=True)
+    types = {c: pa.int64() if c.endswith("_at") else pa.string() for c in rows[0]}
+    find = blocks._finder(pa.table({c: pa.array([t[c] for t in rows], kind) for c, kind in types.items()}))
+    terms = [("", False, ""), ("pay", False, "pay"), ("pay tax", False, "pay"), ("%re%y%", True, "re"), (" ", False, ""), ("none", False, "none")]
+    for _ in range(400):
+        f = {c: some("ab") for c in ("status", "priority")} | dict(zip(("term", "wild", "piece"), rng.choice(terms), strict=True))
+        f |= {f"{c}_{end}": some(range(0, 40, 3)) for c in ("created", "due", "completed") for end in ("from", "before")}
+        cursor = some(rows)
+        f |= {"cursor": cursor and cursor["id"], "cursor_created_at": cursor and cursor["created_at"]}
+
+        def fits(t):
+            told = re.search("re.*y", t["text"]) if f["wild"] else f["term"] in t["text"]
+            after = cursor is None or (None not in (t["created_at"], cursor["created_at"])
+                                       and (t["created_at"], t["id"]) < (cursor["created_at"], cursor["id"]))
+            ranges = all((f[f"{c}_from"] is None or (t[f"{c}_at"] is not None and t[f"{c}_at"] >= f[f"{c}_from"]))
+                         and (f[f"{c}_before"] is None or (t[f"{c}_at"] is not None and t[f"{c}_at"] < f[f"{c}_before"]))
+                         for c in ("created", "due", "completed"))
+            return told and after and ranges and all(f[c] in (None, t[c]) for c in ("status", "priority"))
+
+        want = [i for i, t in enumerate(rows) if fits(t)]
+        for most in (None, 0, 5):
+            assert find(f | {"most": most}).tolist() == want[:most], f
