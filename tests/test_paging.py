@@ -348,3 +348,12 @@ def test_a_block_search_stops_at_the_most_that_a_page_needs():
         want = [i for i, t in enumerate(rows) if fits(t)]
         for most in (None, 0, 5):
             assert find(f | {"most": most}).tolist() == want[:most], f
+
+
+def test_saved_queries_read_by_one_task_are_parsed_by_many(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(paging, "normalize_saved_filters", lambda saved, parse=paging.normalize_saved_filters:
+                        dealt.append(saved.rdd.getNumPartitions()) or parse(saved))
+    saved, tasks = _three_days_and_saved(spark, ["limit=2", "limit=x"])
+    assert {r["error"] is None for r in paging.resolved_filters(saved.coalesce(1), tasks).collect()} == {True, False}
+    assert dealt[0] > 1
